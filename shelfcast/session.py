@@ -31,11 +31,26 @@ def build_session(app_name: str = "shelfcast", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names, or an error."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the session names.
+
+    On a cluster ``spark.checkpoint.dir`` must be set by the deployment to a
+    shared file system.  Only a local-mode session without the setting gets
+    a private folder of its own.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming and "
-                           "lineage cuts need a shared checkpoint folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; streaming state and "
+                               "lineage cuts need a shared checkpoint folder")
+        import tempfile
+        path = tempfile.mkdtemp(prefix="shelfcast-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder under the checkpoint root for one run of a job."""
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
