@@ -10,6 +10,7 @@ from shelfcast.operators import catalogue as cat
 from shelfcast.operators import policy as pol
 from shelfcast.operators import replenishment as rep
 from shelfcast.plans import common
+from shelfcast.plans.loading import VALIDATED_SALES_CTES
 from shelfcast.sources.sinks import write_table
 from shelfcast.sources.tables import MONEY
 
@@ -236,3 +237,109 @@ def supplier_performance_report(spark: SparkSession, data_dir: str, settings: Se
                     F.coalesce("open_orders", F.lit(0).cast("long")).alias("open_orders"),
                     F.coalesce("open_value", F.lit(0)).cast(MONEY).alias("open_value"),
                     F.coalesce("overdue_orders", F.lit(0).cast("long")).alias("overdue_orders")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+DEMAND_STATISTICS_SQL = VALIDATED_SALES_CTES + """
+, per_day AS (
+    SELECT product_id, CAST(sale_date AS DATE) AS ds, CAST(SUM(quantity) AS DOUBLE) AS q, SUM(revenue) AS rev
+    FROM clean
+    WHERE sale_date >= TIMESTAMP '2024-01-02 00:00:00' AND sale_date < TIMESTAMP '2025-01-01 00:00:00'
+    GROUP BY 1, 2
+), stats AS (
+    SELECT product_id, COUNT(*) AS days, AVG(q) AS mu, STDDEV_POP(q) AS sigma, SUM(rev) AS revenue
+    FROM per_day GROUP BY 1
+)
+SELECT p.product_id, COALESCE(days, 0) AS days, COALESCE(mu, 0) AS mu, COALESCE(sigma, 0) AS sigma,
+       365 * COALESCE(mu, 0) AS annual_demand, CAST(COALESCE(revenue, 0) AS DECIMAL(18,2)) AS revenue
+FROM products p LEFT JOIN stats USING (product_id)
+"""
+
+COST_INPUTS_SQL = """
+SELECT p.product_id, CAST(p.unit_cost AS DOUBLE) AS cost,
+       CASE WHEN p.selling_price IS NULL OR p.selling_price = 0 THEN 1.5 * CAST(p.unit_cost AS DOUBLE)
+            ELSE CAST(p.selling_price AS DOUBLE) END AS price,
+       0.25 * CAST(p.unit_cost AS DOUBLE) AS holding_cost,
+       2 * (CASE WHEN p.selling_price IS NULL OR p.selling_price = 0 THEN 1.5 * CAST(p.unit_cost AS DOUBLE)
+                 ELSE CAST(p.selling_price AS DOUBLE) END - CAST(p.unit_cost AS DOUBLE)) AS stockout_cost,
+       COALESCE(s.lead_time_days, 7) AS lead_time_days
+FROM products p LEFT JOIN suppliers s USING (supplier_id)
+"""
+
+OPEN_ORDER_UNITS_CTES = """
+WITH open_units AS (
+    SELECT i.product_id, SUM(i.quantity_ordered - i.quantity_received) AS units
+    FROM purchase_order_items i JOIN purchase_orders o USING (purchase_order_id)
+    WHERE o.status IN ('pending', 'sent', 'confirmed')
+    GROUP BY 1
+), stock AS (
+    SELECT product_id,
+           COALESCE(quantity_available, GREATEST(0, quantity_on_hand - COALESCE(quantity_reserved, 0))) AS cur
+    FROM inventory_levels
+)
+"""
+
+QUANTITY_ON_ORDER_SQL = OPEN_ORDER_UNITS_CTES + """
+SELECT p.product_id, COALESCE(u.units, 0) AS on_order
+FROM products p LEFT JOIN open_units u USING (product_id)
+"""
+
+REORDER_CHECK_SQL = OPEN_ORDER_UNITS_CTES + """
+, base AS (
+    SELECT p.product_id, p.supplier_id, p.unit_cost, st.cur, COALESCE(u.units, 0) AS on_order,
+           op.reorder_point AS rop, op.economic_order_quantity AS eoq,
+           COALESCE(op.max_stock_level, op.reorder_point + op.economic_order_quantity) AS max_stock,
+           COALESCE(op.avg_daily_demand, op.demand_std_dev) AS mu, op.lead_time_days AS lead,
+           s.minimum_order_quantity AS moq
+    FROM products p
+    JOIN suppliers s ON s.supplier_id = p.supplier_id AND s.is_active
+    JOIN stock st ON st.product_id = p.product_id
+    JOIN optimization_parameters op ON op.product_id = p.product_id
+    LEFT JOIN open_units u ON u.product_id = p.product_id
+    WHERE COALESCE(p.is_active, TRUE) AND st.cur + COALESCE(u.units, 0) <= op.reorder_point
+), sized AS (
+    SELECT *, LEAST(GREATEST(GREATEST(LEAST(eoq, max_stock - cur), COALESCE(moq, 1)), 1), 10000) AS qty
+    FROM base
+)
+SELECT product_id, supplier_id, cur AS current_stock, on_order, rop AS reorder_point, qty AS order_quantity,
+       CAST(qty * unit_cost AS DECIMAL(18,2)) AS estimated_cost,
+       round(100 * (0.6 * CASE WHEN mu * lead > 0 THEN LEAST(GREATEST(1 - cur / (mu * lead), 0), 1) ELSE 0 END
+                    + 0.4 * CASE WHEN rop > 0 THEN GREATEST((rop - cur) / CAST(rop AS DOUBLE), 0) ELSE 0 END), 2)
+           AS urgency
+FROM sized
+ORDER BY urgency DESC, product_id
+"""
+
+LOW_STOCK_ALERTS_SQL = OPEN_ORDER_UNITS_CTES + """
+SELECT p.product_id, p.sku, p.name, st.cur AS current_stock, op.safety_stock, op.safety_stock - st.cur AS shortage
+FROM products p JOIN stock st USING (product_id) JOIN optimization_parameters op USING (product_id)
+WHERE COALESCE(p.is_active, TRUE) AND st.cur < op.safety_stock
+"""
+
+OVERDUE_ORDER_ALERTS_SQL = """
+SELECT o.purchase_order_id, o.order_number, o.supplier_id, s.name AS supplier_name, o.expected_delivery_date,
+       CAST(floor(epoch(TIMESTAMP '2025-01-01 00:00:00' - o.expected_delivery_date) / 86400) AS INTEGER)
+           AS days_overdue
+FROM purchase_orders o LEFT JOIN suppliers s USING (supplier_id)
+WHERE o.status IN ('pending', 'sent', 'confirmed') AND o.expected_delivery_date < TIMESTAMP '2025-01-01 00:00:00'
+ORDER BY days_overdue DESC, purchase_order_id
+"""
+
+LOOKUP_POLICIES_SQL = """
+SELECT product_id, economic_order_quantity, reorder_point, safety_stock, max_stock_level, service_level,
+       lead_time_days, last_calculated_at, calculation_method
+FROM optimization_parameters
+WHERE product_id IN (SELECT DISTINCT unnest(affected_products) FROM calendar_events)
+"""
+
+APPLY_SUPPLIER_ACKS_SQL = """
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY purchase_order_id ORDER BY acked_at DESC, ack_id DESC) AS r
+        FROM supplier_acks) WHERE r = 1
+)
+SELECT o.purchase_order_id, o.status AS old_status,
+       CASE WHEN o.status = 'pending' AND l.accepted THEN 'sent' ELSE o.status END AS new_status,
+       l.accepted, l.supplier_reference, l.acked_at
+FROM purchase_orders o JOIN latest l USING (purchase_order_id)
+"""

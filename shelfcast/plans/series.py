@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT, Settings
 from shelfcast.operators import series as ser
 from shelfcast.plans import common
+from shelfcast.plans.loading import VALIDATED_SALES_CTES
 
 
 def daily_demand_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -71,3 +72,12 @@ def forecast_eligibility(spark: SparkSession, data_dir: str, settings: Settings
     counts = {"basic": basic, "horizon": horizon, "boosted": gap_rows, "sequence": gap_rows,
               "decomposition": day_rows, "anomalies": day_rows}
     return ser.eligibility(t.products, counts)
+
+
+# Reference SQL (DuckDB) for the daily demand series.
+DAILY_DEMAND_SERIES_SQL = VALIDATED_SALES_CTES + """
+SELECT product_id, CAST(sale_date AS DATE) AS ds, SUM(quantity) AS quantity,
+       CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue, AVG(CAST(unit_price AS DOUBLE)) AS unit_price,
+       COUNT(*) AS sale_count
+FROM clean GROUP BY 1, 2
+"""
