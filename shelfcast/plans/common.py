@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def clean(t: Tables, settings: Settings = DEFAULT, keep_discount: bool = False) -> DataFrame:
-    return clean_sales(t.sales_records, t.products, settings.as_of, keep_discount)
+def clean(t: Tables, settings: Settings = DEFAULT, keep_discount: bool = False,
+          since: dt.datetime | None = None) -> DataFrame:
+    """Clean sales before as_of (and on or after ``since``)."""
+    return clean_sales(t.sales_records, t.products, settings.as_of, keep_discount, since)
 
 
 def daily(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
@@ -30,7 +34,8 @@ def gap_filled(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def demand_stats(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
-    return pol.demand_stats(clean(t, settings), t.products, settings.as_of, settings.days_back,
+    since = settings.as_of - dt.timedelta(days=settings.days_back)
+    return pol.demand_stats(clean(t, settings, since=since), t.products, settings.as_of, settings.days_back,
                             settings.include_zero_days)
 
 

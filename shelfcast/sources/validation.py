@@ -72,9 +72,18 @@ def validate_sales(sales: DataFrame, products: DataFrame, as_of: dt.datetime,
 
 
 def clean_sales(sales: DataFrame, products: DataFrame, as_of: dt.datetime,
-                keep_discount: bool = False) -> DataFrame:
-    """Validated sales with status ok, without the status column."""
-    return (validate_sales(sales, products, as_of, keep_discount)
+                keep_discount: bool = False, since: dt.datetime | None = None) -> DataFrame:
+    """Validated sales with status ok, without the status column.
+
+    Clean sales are dated before ``as_of`` (and, with ``since``, on or after
+    it).  Every copy of a sale carries the same sale_date, so this date
+    window is applied to the raw feed before de-duplication, where it
+    reaches the Parquet scan and skips the rest of the history.
+    """
+    window = F.col("sale_date") < F.lit(as_of).cast("timestamp_ntz")
+    if since is not None:
+        window = window & (F.col("sale_date") >= F.lit(since).cast("timestamp_ntz"))
+    return (validate_sales(sales.filter(window), products, as_of, keep_discount)
             .filter(F.col("status") == "ok").drop("status"))
 
 
