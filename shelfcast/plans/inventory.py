@@ -240,7 +240,7 @@ def supplier_performance_report(spark: SparkSession, data_dir: str, settings: Se
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
-DEMAND_STATISTICS_SQL = VALIDATED_SALES_CTES + """
+DEMAND_STATS_CTES = VALIDATED_SALES_CTES + """
 , per_day AS (
     SELECT product_id, CAST(sale_date AS DATE) AS ds, CAST(SUM(quantity) AS DOUBLE) AS q, SUM(revenue) AS rev
     FROM clean
@@ -250,6 +250,9 @@ DEMAND_STATISTICS_SQL = VALIDATED_SALES_CTES + """
     SELECT product_id, COUNT(*) AS days, AVG(q) AS mu, STDDEV_POP(q) AS sigma, SUM(rev) AS revenue
     FROM per_day GROUP BY 1
 )
+"""
+
+DEMAND_STATISTICS_SQL = DEMAND_STATS_CTES + """
 SELECT p.product_id, COALESCE(days, 0) AS days, COALESCE(mu, 0) AS mu, COALESCE(sigma, 0) AS sigma,
        365 * COALESCE(mu, 0) AS annual_demand, CAST(COALESCE(revenue, 0) AS DECIMAL(18,2)) AS revenue
 FROM products p LEFT JOIN stats USING (product_id)
@@ -343,3 +346,22 @@ SELECT o.purchase_order_id, o.status AS old_status,
        l.accepted, l.supplier_reference, l.acked_at
 FROM purchase_orders o JOIN latest l USING (purchase_order_id)
 """
+
+ABC_CLASSIFICATION_SQL = DEMAND_STATS_CTES + """
+, revenue AS (
+    SELECT p.product_id, CAST(COALESCE(stats.revenue, 0) AS DECIMAL(18,2)) AS revenue
+    FROM products p LEFT JOIN stats USING (product_id)
+), ranked AS (
+    SELECT *, SUM(CAST(revenue AS DOUBLE)) OVER (ORDER BY revenue DESC, product_id
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+           SUM(CAST(revenue AS DOUBLE)) OVER () AS total
+    FROM revenue
+)
+SELECT product_id, revenue,
+       CASE WHEN total > 0 THEN (cum - CAST(revenue AS DOUBLE)) / total * 100 ELSE 0 END AS share_before,
+       CASE WHEN total > 0 THEN cum / total * 100 ELSE 0 END AS cumulative_share,
+       CASE WHEN NOT total > 0 THEN 'C'
+            WHEN (cum - CAST(revenue AS DOUBLE)) / total * 100 < 80 THEN 'A'
+            WHEN (cum - CAST(revenue AS DOUBLE)) / total * 100 < 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""

@@ -81,3 +81,23 @@ SELECT product_id, CAST(sale_date AS DATE) AS ds, SUM(quantity) AS quantity,
        COUNT(*) AS sale_count
 FROM clean GROUP BY 1, 2
 """
+
+GAP_FILLED_SERIES_SQL = VALIDATED_SALES_CTES + """
+, daily AS (
+    SELECT product_id, CAST(sale_date AS DATE) AS ds, SUM(quantity) AS q, AVG(CAST(unit_price AS DOUBLE)) AS price
+    FROM clean GROUP BY 1, 2
+), span AS (
+    SELECT product_id, MIN(ds) AS first_ds, MAX(ds) AS last_ds FROM daily GROUP BY 1
+), calendar AS (
+    SELECT product_id, CAST(unnest(generate_series(first_ds, last_ds, INTERVAL 1 DAY)) AS DATE) AS ds FROM span
+), joined AS (
+    SELECT c.product_id, c.ds, COALESCE(d.q, 0) AS quantity,
+           CASE WHEN d.q IS NULL THEN 0.0 ELSE d.price END AS price, d.q IS NULL AS filled
+    FROM calendar c LEFT JOIN daily d USING (product_id, ds)
+)
+SELECT product_id, ds, quantity,
+       CASE WHEN price IS NULL OR price = 0 THEN AVG(COALESCE(price, 0)) OVER (PARTITION BY product_id)
+            ELSE price END AS unit_price,
+       filled
+FROM joined
+"""
