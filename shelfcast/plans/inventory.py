@@ -239,7 +239,7 @@ def supplier_performance_report(spark: SparkSession, data_dir: str, settings: Se
                     F.coalesce("overdue_orders", F.lit(0).cast("long")).alias("overdue_orders")))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 DEMAND_STATS_CTES = VALIDATED_SALES_CTES + """
 , per_day AS (
     SELECT product_id, CAST(sale_date AS DATE) AS ds, CAST(SUM(quantity) AS DOUBLE) AS q, SUM(revenue) AS rev

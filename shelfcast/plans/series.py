@@ -74,7 +74,7 @@ def forecast_eligibility(spark: SparkSession, data_dir: str, settings: Settings
     return ser.eligibility(t.products, counts)
 
 
-# Reference SQL (DuckDB) for the daily demand series.
+# Check SQL (DuckDB) for the daily demand series.
 DAILY_DEMAND_SERIES_SQL = VALIDATED_SALES_CTES + """
 SELECT product_id, CAST(sale_date AS DATE) AS ds, SUM(quantity) AS quantity,
        CAST(SUM(revenue) AS DECIMAL(18,2)) AS revenue, AVG(CAST(unit_price AS DOUBLE)) AS unit_price,
