@@ -1,4 +1,7 @@
-"""Known answers computed by hand from the formulas (small inputs built here)."""
+"""Known answers computed by hand from the formulas.
+
+All inputs are small series and items made up for these tests.
+"""
 
 import datetime as dt
 import math

@@ -1,4 +1,7 @@
-"""Properties checked against brute-force versions on small inputs built here."""
+"""Properties checked against brute-force versions.
+
+Random items and series here are made up for the tests; the rest reads the test tables.
+"""
 
 import datetime as dt
 import math
