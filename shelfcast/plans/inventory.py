@@ -365,3 +365,28 @@ SELECT product_id, revenue,
             WHEN (cum - CAST(revenue AS DOUBLE)) / total * 100 < 95 THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked
 """
+
+SUPPLIER_PERFORMANCE_REPORT_SQL = """
+WITH received AS (
+    SELECT * FROM purchase_orders WHERE status = 'received' AND actual_delivery_date IS NOT NULL
+), score AS (
+    SELECT o.supplier_id, COUNT(*) AS orders,
+           (SELECT 100 * AVG(CASE WHEN r.actual_delivery_date <= r.expected_delivery_date THEN 1.0 ELSE 0.0 END)
+            FROM received r WHERE r.supplier_id = o.supplier_id) AS on_time_pct,
+           (SELECT AVG(epoch(r.actual_delivery_date - r.order_date) / 86400.0)
+            FROM received r WHERE r.supplier_id = o.supplier_id) AS avg_lead_time_days
+    FROM purchase_orders o GROUP BY 1
+), open_orders AS (
+    SELECT supplier_id, COUNT(*) AS open_orders, SUM(total_amount) AS open_value,
+           COUNT(*) FILTER (WHERE expected_delivery_date < TIMESTAMP '2025-01-01 00:00:00') AS overdue_orders
+    FROM purchase_orders WHERE status IN ('pending', 'sent', 'confirmed') GROUP BY 1
+)
+SELECT s.supplier_id,
+       CASE WHEN s.reliability_score IS NULL OR s.reliability_score = 0 THEN 'unrated'
+            WHEN s.reliability_score * 100 >= 90 THEN 'excellent' WHEN s.reliability_score * 100 >= 75 THEN 'good'
+            WHEN s.reliability_score * 100 >= 60 THEN 'fair' ELSE 'poor' END AS rating_label,
+       COALESCE(sc.orders, 0) AS orders, sc.on_time_pct, sc.avg_lead_time_days,
+       COALESCE(oo.open_orders, 0) AS open_orders, CAST(COALESCE(oo.open_value, 0) AS DECIMAL(18,2)) AS open_value,
+       COALESCE(oo.overdue_orders, 0) AS overdue_orders
+FROM suppliers s LEFT JOIN score sc USING (supplier_id) LEFT JOIN open_orders oo USING (supplier_id)
+"""

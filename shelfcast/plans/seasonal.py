@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT, Settings
 from shelfcast.operators import seasonal as se
 from shelfcast.plans import common
+from shelfcast.plans.loading import VALIDATED_SALES_CTES
 from shelfcast.sources.sinks import write_table
 
 
@@ -68,3 +69,34 @@ def event_history(spark: SparkSession, data_dir: str, event_type: str | None = N
                   settings: Settings = DEFAULT) -> DataFrame:
     """The most recent measured events, optionally of one type."""
     return se.event_history(event_summary(spark, data_dir, settings), event_type, limit)
+
+
+# Check SQL (DuckDB, tables registered as views under their names).
+EVENT_SUMMARY_SQL = VALIDATED_SALES_CTES + """
+, pairs AS (
+    SELECT DISTINCT event_id, event_date, product_id FROM (
+        SELECT event_id, event_date, unnest(affected_products) AS product_id
+        FROM calendar_events WHERE affected_products IS NOT NULL)
+    WHERE product_id IS NOT NULL
+), daily AS (
+    SELECT product_id, CAST(sale_date AS DATE) AS ds, SUM(quantity) AS q, SUM(revenue) AS rev FROM clean GROUP BY 1, 2
+), windows AS (
+    SELECT p.event_id, p.product_id,
+           SUM(q) FILTER (WHERE ds BETWEEN event_date - 14 AND event_date + 14) AS actual,
+           SUM(q) FILTER (WHERE ds BETWEEN event_date - 42 AND event_date - 14) AS base,
+           SUM(rev) FILTER (WHERE ds BETWEEN event_date - 14 AND event_date + 14) AS actual_rev,
+           SUM(rev) FILTER (WHERE ds BETWEEN event_date - 42 AND event_date - 14) AS base_rev
+    FROM pairs p JOIN daily d USING (product_id) GROUP BY 1, 2
+), totals AS (
+    SELECT event_id, COUNT(*) AS n, SUM(base) AS base, SUM(actual) AS actual, SUM(actual_rev - base_rev) AS rev
+    FROM windows WHERE actual IS NOT NULL AND base IS NOT NULL GROUP BY 1
+)
+SELECT e.event_id, e.event_name, lower(trim(e.event_type)) AS event_type, e.event_date,
+       e.event_date - 14 AS impact_start_date, e.event_date + 14 AS impact_end_date,
+       COALESCE(n, 0) AS products_measured, COALESCE(base, 0) AS baseline_sales, COALESCE(actual, 0) AS actual_sales,
+       CASE WHEN COALESCE(base, 0) <> 0 THEN (COALESCE(actual, 0) - base) / CAST(base AS DOUBLE) * 100 ELSE 0 END
+           AS sales_lift_pct,
+       CAST(COALESCE(rev, 0) AS DECIMAL(18,2)) AS revenue_impact
+FROM calendar_events e LEFT JOIN totals USING (event_id)
+WHERE e.affected_products IS NOT NULL
+"""
