@@ -75,16 +75,14 @@ def clean_sales(sales: DataFrame, products: DataFrame, as_of: dt.datetime,
                 keep_discount: bool = False, since: dt.datetime | None = None) -> DataFrame:
     """Validated sales with status ok, without the status column.
 
-    Clean sales are dated before ``as_of`` (and, with ``since``, on or after
-    it).  Every copy of a sale carries the same sale_date, so this date
-    window is applied to the raw feed before de-duplication, where it
-    reaches the Parquet scan and skips the rest of the history.
+    With ``since`` only clean sales on or after it are kept.  The date window
+    is applied after de-duplication: a sale id may be reused for a different
+    sale, and the earliest copy decides, wherever its date lies.
     """
-    window = F.col("sale_date") < F.lit(as_of).cast("timestamp_ntz")
+    df = validate_sales(sales, products, as_of, keep_discount).filter(F.col("status") == "ok").drop("status")
     if since is not None:
-        window = window & (F.col("sale_date") >= F.lit(since).cast("timestamp_ntz"))
-    return (validate_sales(sales.filter(window), products, as_of, keep_discount)
-            .filter(F.col("status") == "ok").drop("status"))
+        df = df.filter(F.col("sale_date") >= F.lit(since).cast("timestamp_ntz"))
+    return df
 
 
 def validate_products(products: DataFrame, suppliers: DataFrame) -> DataFrame:
