@@ -100,3 +100,21 @@ SELECT e.event_id, e.event_name, lower(trim(e.event_type)) AS event_type, e.even
 FROM calendar_events e LEFT JOIN totals USING (event_id)
 WHERE e.affected_products IS NOT NULL
 """
+
+SALES_ANOMALIES_SQL = VALIDATED_SALES_CTES + """
+, daily AS (
+    SELECT product_id, CAST(sale_date AS DATE) AS ds, SUM(quantity) AS quantity FROM clean GROUP BY 1, 2
+), framed AS (
+    SELECT *, COUNT(*) OVER (PARTITION BY product_id) AS n,
+           AVG(quantity) OVER w AS expected, STDDEV_SAMP(quantity) OVER w AS s, COUNT(quantity) OVER w AS k
+    FROM daily WINDOW w AS (PARTITION BY product_id ORDER BY ds ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+), scored AS (
+    SELECT *, CASE WHEN k >= 7 AND s > 0 THEN (quantity - expected) / s END AS z_score FROM framed WHERE n >= 30
+), flagged AS (
+    SELECT *, COUNT(*) FILTER (WHERE abs(z_score) > 3) OVER (PARTITION BY product_id) AS anomaly_count FROM scored
+)
+SELECT product_id, ds, quantity, expected, z_score,
+       CASE WHEN expected <> 0 THEN (quantity - expected) / expected * 100 END AS deviation_pct,
+       anomaly_count, anomaly_count / CAST(n AS DOUBLE) * 100 AS anomaly_rate
+FROM flagged WHERE abs(z_score) > 3
+"""

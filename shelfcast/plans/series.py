@@ -82,7 +82,7 @@ SELECT product_id, CAST(sale_date AS DATE) AS ds, SUM(quantity) AS quantity,
 FROM clean GROUP BY 1, 2
 """
 
-GAP_FILLED_SERIES_SQL = VALIDATED_SALES_CTES + """
+GAP_FILLED_CTES = VALIDATED_SALES_CTES + """
 , daily AS (
     SELECT product_id, CAST(sale_date AS DATE) AS ds, SUM(quantity) AS q, AVG(CAST(unit_price AS DOUBLE)) AS price
     FROM clean GROUP BY 1, 2
@@ -94,10 +94,126 @@ GAP_FILLED_SERIES_SQL = VALIDATED_SALES_CTES + """
     SELECT c.product_id, c.ds, COALESCE(d.q, 0) AS quantity,
            CASE WHEN d.q IS NULL THEN 0.0 ELSE d.price END AS price, d.q IS NULL AS filled
     FROM calendar c LEFT JOIN daily d USING (product_id, ds)
+), filled AS (
+    SELECT product_id, ds, quantity,
+           CASE WHEN price IS NULL OR price = 0 THEN AVG(COALESCE(price, 0)) OVER (PARTITION BY product_id)
+                ELSE price END AS unit_price,
+           filled
+    FROM joined
 )
+"""
+
+GAP_FILLED_SERIES_SQL = GAP_FILLED_CTES + """
+SELECT product_id, ds, quantity, unit_price, filled FROM filled
+"""
+
+SCALED_SERIES_SQL = GAP_FILLED_CTES + """
 SELECT product_id, ds, quantity,
-       CASE WHEN price IS NULL OR price = 0 THEN AVG(COALESCE(price, 0)) OVER (PARTITION BY product_id)
-            ELSE price END AS unit_price,
-       filled
-FROM joined
+       (quantity - AVG(quantity) OVER w) / CASE WHEN STDDEV_POP(quantity) OVER w = 0 THEN 1
+                                                ELSE STDDEV_POP(quantity) OVER w END AS standard_score,
+       (quantity - MIN(quantity) OVER w) / CAST(CASE WHEN MAX(quantity) OVER w - MIN(quantity) OVER w = 0 THEN 1
+                                                ELSE MAX(quantity) OVER w - MIN(quantity) OVER w END AS DOUBLE)
+           AS minmax_score
+FROM filled WINDOW w AS (PARTITION BY product_id)
+"""
+
+TRAIN_TEST_SPLIT_SQL = GAP_FILLED_CTES + """
+SELECT product_id, ds,
+       CASE WHEN row_number() OVER (PARTITION BY product_id ORDER BY ds) - 1
+                 < floor(0.8 * COUNT(*) OVER (PARTITION BY product_id)) THEN 'train' ELSE 'test' END AS split
+FROM filled
+"""
+
+LAG_FEATURES_SQL = GAP_FILLED_CTES + """
+SELECT product_id, ds, quantity,
+       lag(quantity, 1) OVER w AS lag_1, lag(quantity, 2) OVER w AS lag_2, lag(quantity, 3) OVER w AS lag_3,
+       lag(quantity, 7) OVER w AS lag_7, lag(quantity, 14) OVER w AS lag_14, lag(quantity, 21) OVER w AS lag_21,
+       lag(quantity, 28) OVER w AS lag_28, lag(quantity, 30) OVER w AS lag_30
+FROM filled WINDOW w AS (PARTITION BY product_id ORDER BY ds)
+"""
+
+CHANGE_FEATURES_SQL = GAP_FILLED_CTES + """
+SELECT product_id, ds,
+       quantity - lag(quantity, 1) OVER w AS diff_1, quantity - lag(quantity, 7) OVER w AS diff_7,
+       quantity - lag(quantity, 28) OVER w AS diff_28,
+       CASE WHEN lag(quantity, 1) OVER w <> 0
+            THEN (quantity - lag(quantity, 1) OVER w) / CAST(lag(quantity, 1) OVER w AS DOUBLE) END AS pct_change_1,
+       CASE WHEN lag(quantity, 7) OVER w <> 0
+            THEN (quantity - lag(quantity, 7) OVER w) / CAST(lag(quantity, 7) OVER w AS DOUBLE) END AS pct_change_7
+FROM filled WINDOW w AS (PARTITION BY product_id ORDER BY ds)
+"""
+
+CALENDAR_FEATURES_SQL = GAP_FILLED_CTES + """
+SELECT product_id, ds, CAST(year(ds) AS INTEGER) AS year, CAST(month(ds) AS INTEGER) AS month,
+       CAST(day(ds) AS INTEGER) AS day, CAST(isodow(ds) - 1 AS INTEGER) AS day_of_week,
+       CAST(dayofyear(ds) AS INTEGER) AS day_of_year, CAST(weekofyear(ds) AS INTEGER) AS week_of_year,
+       CAST(quarter(ds) AS INTEGER) AS quarter, CAST(isodow(ds) >= 6 AS INTEGER) AS is_weekend,
+       CAST(isodow(ds) = 1 AS INTEGER) AS is_monday, CAST(isodow(ds) = 5 AS INTEGER) AS is_friday,
+       CAST(day(ds) = 1 AS INTEGER) AS is_month_start, CAST(ds = last_day(ds) AS INTEGER) AS is_month_end,
+       CAST(day(last_day(ds)) AS INTEGER) AS days_in_month,
+       CAST(CASE WHEN month(ds) IN (12, 1, 2) THEN 1 WHEN month(ds) IN (3, 4, 5) THEN 2
+                 WHEN month(ds) IN (6, 7, 8) THEN 3 ELSE 4 END AS INTEGER) AS season,
+       CAST((isodow(ds) - 1) * month(ds) AS INTEGER) AS day_of_week_x_month,
+       CAST((isodow(ds) >= 6) AS INTEGER) * CAST(month(ds) AS INTEGER) AS weekend_x_month
+FROM filled
+"""
+
+
+def _rolling_select(windows) -> str:
+    cols = []
+    for k in windows:
+        frame = f"OVER (PARTITION BY product_id ORDER BY ds ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW)"
+        full = f"row_number() OVER (PARTITION BY product_id ORDER BY ds) >= {k}"
+        for name, fn in (("mean", "AVG"), ("std", "STDDEV_SAMP"), ("min", "MIN"), ("max", "MAX")):
+            cols.append(f"CASE WHEN {full} THEN CAST({fn}(quantity) {frame} AS DOUBLE) END AS rolling_{name}_{k}")
+    return ",\n       ".join(cols)
+
+
+ROLLING_FEATURES_SQL = GAP_FILLED_CTES + f"""
+SELECT product_id, ds,
+       {_rolling_select((3, 7, 14, 21, 28, 30))}
+FROM filled
+"""
+
+DISPERSION_FEATURES_SQL = GAP_FILLED_CTES + f"""
+, rolled AS (
+    SELECT product_id, ds, quantity,
+           {_rolling_select((7, 30))}
+    FROM filled
+)
+SELECT product_id, ds,
+       (quantity - rolling_mean_7) / (rolling_std_7 + 1e-6) AS zscore_7,
+       (quantity - rolling_mean_30) / (rolling_std_30 + 1e-6) AS zscore_30,
+       rolling_std_7 / (rolling_mean_7 + 1e-6) AS cv_7,
+       rolling_std_30 / (rolling_mean_30 + 1e-6) AS cv_30
+FROM rolled
+"""
+
+RESAMPLED_SALES_SQL = VALIDATED_SALES_CTES + """
+, labelled AS (
+    SELECT product_id, quantity, COALESCE(quantity * CAST(unit_price AS DOUBLE), 0) AS rev,
+           CAST(sale_date AS DATE) AS d_day,
+           CAST(CAST(sale_date AS DATE) + CAST(7 - isodow(CAST(sale_date AS DATE)) AS INTEGER) AS DATE) AS d_week,
+           last_day(CAST(sale_date AS DATE)) AS d_month
+    FROM clean
+), per AS (
+    SELECT product_id, 'day' AS freq, d_day AS period_end, SUM(quantity) AS q, SUM(rev) AS r FROM labelled GROUP BY 1, 3
+    UNION ALL
+    SELECT product_id, 'week', d_week, SUM(quantity), SUM(rev) FROM labelled GROUP BY 1, 3
+    UNION ALL
+    SELECT product_id, 'month', d_month, SUM(quantity), SUM(rev) FROM labelled GROUP BY 1, 3
+), span AS (
+    SELECT product_id, freq, MIN(period_end) AS f, MAX(period_end) AS l FROM per GROUP BY 1, 2
+), calendar AS (
+    SELECT product_id, freq, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS period_end
+    FROM span WHERE freq = 'day'
+    UNION ALL
+    SELECT product_id, freq, CAST(unnest(generate_series(f, l, INTERVAL 7 DAY)) AS DATE) FROM span WHERE freq = 'week'
+    UNION ALL
+    SELECT product_id, freq, last_day(CAST(unnest(generate_series(date_trunc('month', f), date_trunc('month', l),
+                                                              INTERVAL 1 MONTH)) AS DATE))
+    FROM span WHERE freq = 'month'
+)
+SELECT c.product_id, c.freq, c.period_end, COALESCE(p.q, 0) AS quantity, COALESCE(p.r, 0) AS revenue
+FROM calendar c LEFT JOIN per p USING (product_id, freq, period_end)
 """
