@@ -287,13 +287,13 @@ SELECT p.product_id, COALESCE(u.units, 0) AS on_order
 FROM products p LEFT JOIN open_units u USING (product_id)
 """
 
-REORDER_CHECK_SQL = OPEN_ORDER_UNITS_CTES + """
+REORDER_CANDIDATES_CTES = OPEN_ORDER_UNITS_CTES + """
 , base AS (
     SELECT p.product_id, p.supplier_id, p.unit_cost, st.cur, COALESCE(u.units, 0) AS on_order,
            op.reorder_point AS rop, op.economic_order_quantity AS eoq,
            COALESCE(op.max_stock_level, op.reorder_point + op.economic_order_quantity) AS max_stock,
            COALESCE(op.avg_daily_demand, op.demand_std_dev) AS mu, op.lead_time_days AS lead,
-           s.minimum_order_quantity AS moq
+           s.minimum_order_quantity AS moq, s.lead_time_days AS supplier_lead
     FROM products p
     JOIN suppliers s ON s.supplier_id = p.supplier_id AND s.is_active
     JOIN stock st ON st.product_id = p.product_id
@@ -303,16 +303,61 @@ REORDER_CHECK_SQL = OPEN_ORDER_UNITS_CTES + """
 ), sized AS (
     SELECT *, LEAST(GREATEST(GREATEST(LEAST(eoq, max_stock - cur), COALESCE(moq, 1)), 1), 10000) AS qty
     FROM base
+), candidates AS (
+    SELECT product_id, supplier_id, cur AS current_stock, on_order, rop AS reorder_point, qty AS order_quantity,
+           CAST(qty * unit_cost AS DECIMAL(18,2)) AS estimated_cost,
+           round(100 * (0.6 * CASE WHEN mu * lead > 0 THEN LEAST(GREATEST(1 - cur / (mu * lead), 0), 1) ELSE 0 END
+                        + 0.4 * CASE WHEN rop > 0 THEN GREATEST((rop - cur) / CAST(rop AS DOUBLE), 0) ELSE 0 END), 2)
+               AS urgency,
+           unit_cost, supplier_lead
+    FROM sized
 )
-SELECT product_id, supplier_id, cur AS current_stock, on_order, rop AS reorder_point, qty AS order_quantity,
-       CAST(qty * unit_cost AS DECIMAL(18,2)) AS estimated_cost,
-       round(100 * (0.6 * CASE WHEN mu * lead > 0 THEN LEAST(GREATEST(1 - cur / (mu * lead), 0), 1) ELSE 0 END
-                    + 0.4 * CASE WHEN rop > 0 THEN GREATEST((rop - cur) / CAST(rop AS DOUBLE), 0) ELSE 0 END), 2)
-           AS urgency
-FROM sized
+"""
+
+REORDER_CHECK_SQL = REORDER_CANDIDATES_CTES + """
+SELECT product_id, supplier_id, current_stock, on_order, reorder_point, order_quantity, estimated_cost, urgency
+FROM candidates
 ORDER BY urgency DESC, product_id
 """
 
+AUTOMATIC_REORDER_RUN_SQL = REORDER_CANDIDATES_CTES + """
+, existing AS (
+    SELECT COUNT(*) AS n FROM purchase_orders WHERE CAST(order_date AS DATE) = DATE '2025-01-01'
+), numbered AS (
+    SELECT supplier_id, row_number() OVER (ORDER BY MAX(urgency) DESC, supplier_id) AS rank
+    FROM candidates GROUP BY supplier_id
+), lines AS (
+    SELECT 'PO-20250101-' || printf('%04d', existing.n + numbered.rank) AS order_number, c.supplier_id,
+           c.product_id, c.order_quantity AS quantity_ordered, CAST(c.unit_cost AS DECIMAL(18,2)) AS unit_price,
+           CAST(c.order_quantity * c.unit_cost AS DECIMAL(18,2)) AS line_total,
+           TIMESTAMP '2025-01-01 00:00:00' + to_days(CAST(COALESCE(c.supplier_lead, 7) AS INTEGER))
+               AS expected_delivery_date
+    FROM candidates c JOIN numbered USING (supplier_id) CROSS JOIN existing
+)
+SELECT order_number, supplier_id, product_id, quantity_ordered, unit_price, line_total,
+       CAST(SUM(line_total) OVER (PARTITION BY order_number) AS DECIMAL(18,2)) AS total_amount,
+       expected_delivery_date, 'pending' AS status
+FROM lines
+"""
+
+RECEIVE_PURCHASE_ORDERS_SQL = """
+WITH receipts AS (
+    SELECT DISTINCT ON (receipt_id) * FROM order_receipts
+), sums AS (
+    SELECT purchase_order_id, product_id, SUM(quantity) AS q FROM receipts GROUP BY 1, 2
+), applied AS (
+    SELECT * FROM sums
+    WHERE purchase_order_id IN (SELECT purchase_order_id FROM purchase_orders
+                                WHERE status IN ('pending', 'sent', 'confirmed'))
+      AND (purchase_order_id, product_id) IN (SELECT purchase_order_id, product_id FROM purchase_order_items)
+), per_product AS (
+    SELECT product_id, SUM(q) AS received_quantity FROM applied GROUP BY 1
+)
+SELECT p.product_id, p.received_quantity, i.quantity_on_hand + p.received_quantity AS quantity_on_hand,
+       i.quantity_on_hand + p.received_quantity - COALESCE(i.quantity_reserved, 0) AS quantity_available
+FROM per_product p LEFT JOIN inventory_levels i USING (product_id)
+"""
+
 LOW_STOCK_ALERTS_SQL = OPEN_ORDER_UNITS_CTES + """
 SELECT p.product_id, p.sku, p.name, st.cur AS current_stock, op.safety_stock, op.safety_stock - st.cur AS shortage
 FROM products p JOIN stock st USING (product_id) JOIN optimization_parameters op USING (product_id)

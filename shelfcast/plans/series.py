@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT, Settings
 from shelfcast.operators import series as ser
+from shelfcast.operators.series import HOURLY_PROFILE
 from shelfcast.plans import common
 from shelfcast.plans.loading import VALIDATED_SALES_CTES
 
@@ -217,3 +218,65 @@ RESAMPLED_SALES_SQL = VALIDATED_SALES_CTES + """
 SELECT c.product_id, c.freq, c.period_end, COALESCE(p.q, 0) AS quantity, COALESCE(p.r, 0) AS revenue
 FROM calendar c LEFT JOIN per p USING (product_id, freq, period_end)
 """
+
+EXPANDING_FOLDS_SQL = GAP_FILLED_CTES + """
+, indexed AS (
+    SELECT product_id, ds, row_number() OVER (PARTITION BY product_id ORDER BY ds) - 1 AS i,
+           COUNT(*) OVER (PARTITION BY product_id) AS n,
+           COUNT(*) OVER (PARTITION BY product_id) // 4 AS b
+    FROM filled
+)
+SELECT product_id, CAST(k AS INTEGER) AS fold, ds,
+       CASE WHEN i < n - (4 - k) * b THEN 'train' ELSE 'test' END AS role
+FROM indexed, range(1, 4) t(k)
+WHERE b > 0 AND i < n - (3 - k) * b
+"""
+
+FORECAST_ELIGIBILITY_SQL = GAP_FILLED_CTES + """
+, counts AS (
+    SELECT p.product_id,
+           (SELECT COUNT(*) FROM clean c WHERE c.product_id = p.product_id
+                AND c.sale_date >= TIMESTAMP '2024-01-02 00:00:00') AS basic,
+           (SELECT COUNT(*) FROM filled f WHERE f.product_id = p.product_id) AS gap_rows,
+           (SELECT COUNT(*) FROM daily d WHERE d.product_id = p.product_id) AS day_rows
+    FROM products p
+)
+SELECT product_id, method, rows, CAST(minimum AS INTEGER) AS minimum, rows >= minimum AS eligible
+FROM (
+    SELECT product_id, 'basic' AS method, basic AS rows, 100 AS minimum FROM counts
+    UNION ALL SELECT product_id, 'horizon', gap_rows, 30 FROM counts
+    UNION ALL SELECT product_id, 'boosted', gap_rows, 60 FROM counts
+    UNION ALL SELECT product_id, 'sequence', gap_rows, 90 FROM counts
+    UNION ALL SELECT product_id, 'decomposition', day_rows, 60 FROM counts
+    UNION ALL SELECT product_id, 'anomalies', day_rows, 30 FROM counts
+)
+"""
+
+HOURLY_DEMAND_SQL = GAP_FILLED_CTES + f"""
+SELECT product_id, CAST(ds AS TIMESTAMP) + to_hours(CAST(h AS INTEGER)) AS ts,
+       quantity * list_extract({list(HOURLY_PROFILE)}, CAST(h + 1 AS INTEGER)) / {float(sum(HOURLY_PROFILE))}
+           AS quantity
+FROM filled, range(0, 24) t(h)
+"""
+
+BACKTEST_MOVING_AVERAGE_SQL = GAP_FILLED_CTES + """
+, ranked AS (
+    SELECT product_id, ds, CAST(quantity AS DOUBLE) AS q,
+           row_number() OVER (PARTITION BY product_id ORDER BY ds DESC) AS back,
+           COUNT(*) OVER (PARTITION BY product_id) AS n
+    FROM filled
+), fc AS (
+    SELECT product_id, AVG(q) AS forecast FROM ranked WHERE n > 30 AND back > 30 AND back <= 60 GROUP BY 1
+), test AS (
+    SELECT r.product_id, r.ds, r.q AS a, fc.forecast AS p FROM ranked r JOIN fc USING (product_id) WHERE r.back <= 30
+), steps AS (
+    SELECT *, p - lag(p) OVER w AS dp, a - lag(a) OVER w AS da
+    FROM test WINDOW w AS (PARTITION BY product_id ORDER BY ds)
+)
+SELECT product_id, MAX(p) AS forecast, AVG(abs(p - a)) AS mae, sqrt(AVG((p - a) * (p - a))) AS rmse,
+       100 * AVG(abs(p - a) / (a + 1e-6)) AS mape, AVG(p - a) AS bias,
+       CASE WHEN COUNT(*) >= 2 THEN 100 * AVG(CASE WHEN dp IS NULL THEN NULL
+                                                 WHEN sign(dp) = sign(da) AND sign(dp) <> 0 THEN 1.0 ELSE 0.0 END)
+       END AS direction_pct
+FROM steps GROUP BY 1
+"""
