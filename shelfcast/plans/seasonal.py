@@ -118,3 +118,11 @@ SELECT product_id, ds, quantity, expected, z_score,
        anomaly_count, anomaly_count / CAST(n AS DOUBLE) * 100 AS anomaly_rate
 FROM flagged WHERE abs(z_score) > 3
 """
+
+EVENT_HISTORY_SQL = """
+SELECT event_id, event_name, event_type, event_date, products_measured, baseline_sales, actual_sales,
+       sales_lift_pct, revenue_impact
+FROM (""" + EVENT_SUMMARY_SQL + """)
+ORDER BY event_date DESC, event_id DESC
+LIMIT 10
+"""

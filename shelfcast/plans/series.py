@@ -280,3 +280,33 @@ SELECT product_id, MAX(p) AS forecast, AVG(abs(p - a)) AS mae, sqrt(AVG((p - a)
        END AS direction_pct
 FROM steps GROUP BY 1
 """
+
+VOLATILITY_INTERVALS_SQL = GAP_FILLED_CTES + """
+, rel AS (
+    SELECT product_id,
+           (quantity - lag(quantity) OVER w) / (lag(quantity) OVER w + 1e-6) AS change
+    FROM filled WINDOW w AS (PARTITION BY product_id ORDER BY ds)
+), vol AS (
+    SELECT product_id, STDDEV_POP(change) AS volatility FROM rel GROUP BY 1
+), runs AS (
+    SELECT * FROM (
+        SELECT *, CAST(created_at AS DATE) AS run_date,
+               row_number() OVER (PARTITION BY product_id, forecast_date, model_used, CAST(created_at AS DATE)
+                                  ORDER BY created_at DESC, forecast_id DESC) AS r
+        FROM forecast_results) WHERE r = 1
+), blended AS (
+    SELECT product_id, run_date, forecast_date,
+           SUM(w * predicted_demand) / SUM(w) AS p
+    FROM (SELECT *, CASE model_used WHEN 'additive' THEN 0.4 WHEN 'sequence' THEN 0.3
+                                    WHEN 'forest' THEN 0.3 END AS w FROM runs)
+    WHERE w IS NOT NULL GROUP BY 1, 2, 3
+), latest AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY forecast_date) AS step
+    FROM (SELECT *, MAX(run_date) OVER (PARTITION BY product_id) AS last_run FROM blended)
+    WHERE run_date = last_run
+)
+SELECT l.product_id, l.forecast_date, CAST(l.step AS INTEGER) AS step, l.p AS predicted_demand, v.volatility,
+       GREATEST(l.p - 1.959964 * v.volatility * l.p * sqrt(l.step), 0) AS lower_bound,
+       l.p + 1.959964 * v.volatility * l.p * sqrt(l.step) AS upper_bound
+FROM latest l JOIN vol v USING (product_id)
+"""
