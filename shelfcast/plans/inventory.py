@@ -435,3 +435,49 @@ SELECT s.supplier_id,
        COALESCE(oo.overdue_orders, 0) AS overdue_orders
 FROM suppliers s LEFT JOIN score sc USING (supplier_id) LEFT JOIN open_orders oo USING (supplier_id)
 """
+
+INVENTORY_HEALTH_REPORT_SQL = DEMAND_STATS_CTES + """
+, revenue AS (
+    SELECT p.product_id, CAST(CAST(COALESCE(stats.revenue, 0) AS DECIMAL(18,2)) AS DOUBLE) AS rev,
+           COALESCE(stats.mu, 0) AS mu
+    FROM products p LEFT JOIN stats USING (product_id)
+), ranked AS (
+    SELECT *, SUM(rev) OVER (ORDER BY rev DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - rev
+               AS before, SUM(rev) OVER () AS total
+    FROM revenue
+), abc AS (
+    SELECT product_id, mu,
+           CASE WHEN NOT total > 0 THEN 'C' WHEN before / total * 100 < 80 THEN 'A'
+                WHEN before / total * 100 < 95 THEN 'B' ELSE 'C' END AS abc_class
+    FROM ranked
+), open_units AS (
+    SELECT i.product_id, SUM(i.quantity_ordered - i.quantity_received) AS units
+    FROM purchase_order_items i JOIN purchase_orders o USING (purchase_order_id)
+    WHERE o.status IN ('pending', 'sent', 'confirmed') GROUP BY 1
+), status AS (
+    SELECT i.product_id, s.stock,
+           CASE WHEN s.stock <= 0 THEN 'out_of_stock'
+                WHEN op.safety_stock IS NOT NULL AND s.stock <= op.safety_stock THEN 'critical'
+                WHEN op.reorder_point IS NOT NULL AND s.stock <= op.reorder_point THEN 'low'
+                WHEN op.max_stock_level IS NOT NULL AND op.max_stock_level > 0
+                     AND s.stock >= 0.9 * op.max_stock_level THEN 'overstocked'
+                ELSE 'normal' END AS stock_status
+    FROM inventory_levels i
+    CROSS JOIN LATERAL (SELECT COALESCE(i.quantity_available,
+                                        GREATEST(0, i.quantity_on_hand - COALESCE(i.quantity_reserved, 0))) AS stock) s
+    LEFT JOIN optimization_parameters op ON op.product_id = i.product_id
+)
+SELECT p.product_id, abc.abc_class, st.stock_status,
+       CASE WHEN p.selling_price IS NULL THEN NULL WHEN p.selling_price = 0 THEN 0.0
+            ELSE (CAST(p.selling_price AS DOUBLE) - CAST(p.unit_cost AS DOUBLE)) / CAST(p.selling_price AS DOUBLE) * 100
+       END AS margin_pct,
+       CAST(i.quantity_on_hand * p.unit_cost AS DECIMAL(18,2)) AS stock_value,
+       COALESCE(u.units, 0) AS on_order,
+       CASE WHEN abc.mu <> 0 AND st.stock IS NOT NULL THEN st.stock / abc.mu END AS days_of_cover
+FROM products p
+LEFT JOIN abc USING (product_id)
+LEFT JOIN status st ON st.product_id = p.product_id
+LEFT JOIN inventory_levels i ON i.product_id = p.product_id
+LEFT JOIN open_units u ON u.product_id = p.product_id
+WHERE COALESCE(p.is_active, TRUE)
+"""
