@@ -37,20 +37,20 @@ def fingerprint(text: Column, words: int = 3) -> Column:
     return hashed(text)
 
 
-def _segment_counts(bits: Column) -> Column:
-    """The set bits of each of 16 segments of 4 bits, side by side in one integer."""
-    ones = F.lit(0x1111111111111111)
-    return sum((F.shiftrightunsigned(bits, i).bitwiseAND(ones) for i in range(1, 4)), bits.bitwiseAND(ones))
-
-
 def _cells(bits: Column) -> Column:
-    """Grid cells within Manhattan distance one of the segment counts."""
-    at = _segment_counts(bits)
+    """Grid cells within Manhattan distance one of the counts of set bits in 32 segments of two bits.
+
+    A cell is a 64-bit value that holds each count (0, 1 or 2) in its segment's place.
+    """
+    low = F.lit(0x5555555555555555)
+    first, second = bits.bitwiseAND(low), F.shiftrightunsigned(bits, 1).bitwiseAND(low)
+    at = first.bitwiseXOR(second).bitwiseOR(F.shiftleft(first.bitwiseAND(second), 1))
     steps = []
-    for segment in range(16):
-        shift = 4 * segment
-        count = F.shiftrightunsigned(at, shift).bitwiseAND(F.lit(15))
-        steps += [F.when(count < 4, at + F.lit(1 << shift)), F.when(count > 0, at - F.lit(1 << shift))]
+    for segment in range(32):
+        one = F.lit(1 << 2 * segment)
+        both = F.shiftleft(F.lit(3).cast("long"), 2 * segment)
+        count = F.shiftrightunsigned(at, 2 * segment).bitwiseAND(F.lit(3))
+        steps += [F.when(count < 2, at.bitwiseXOR(one)), F.when(count > 0, at.bitwiseXOR(both))]
     return F.filter(F.array(at, *steps), lambda c: c.isNotNull())
 
 
