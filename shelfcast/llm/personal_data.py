@@ -65,40 +65,43 @@ def _nearby_words(text: Column, match: Column, reach: int) -> Column:
     return F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), F.lit(WORD), F.lit(0))
 
 
+def _words(text: Column) -> Column:
+    """The distinct lower-case words of four letters or more."""
+    return F.filter(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), lambda w: F.length(w) >= 4)
+
+
 def disclosing_terms(docs: DataFrame, reach: int = 80, min_texts: int = 3, generalise_at: float = 0.3,
-                     remove_at: float = 0.6) -> tuple[DataFrame, DataFrame]:
-    """Words that reveal an identifier, and the texts that hold them.
-
-    A word's disclosure is the largest share, over identifiers, of the texts
-    holding the word in which that identifier stands near it: the posterior
-    probability of the identifier given the word. ``bits`` is the pointwise
-    mutual information. Pairs seen in fewer than ``min_texts`` different texts
-    are no evidence; copies of one text count once.
+                     remove_at: float = 0.6) -> DataFrame:
+    """Words that reveal an identifier: (term, disclosure, bits, action).
+
+    A word's disclosure is the largest share, over identifiers, of the
+    documents holding the word in which that identifier stands near it: the
+    posterior probability of the identifier given the word. ``bits`` is the
+    pointwise mutual information. Pairs seen in fewer than ``min_texts``
+    different texts are no evidence, however many copies of them there are.
     """
-    keyed = docs.select(content_key(F.col("text")).alias("text_key"), "text").where(F.col("text").isNotNull())
-    found = F.concat(*identifier_matches(F.col("text")).values())
-    near = (keyed.withColumn("match", F.explode(found))
+    text = F.col("text")
+    found = F.concat(*identifier_matches(text).values())
+    near = (docs.where(text.isNotNull()).withColumn("text_key", content_key(text)).withColumn("match", F.explode(found))
             .select("text_key", F.md5(F.lower("match.value")).alias("entity"),
-                    _nearby_words(F.col("text"), F.col("match"), reach).alias("words")))
-    near = stored(near.distinct(), "identifier-contexts")
-    pairs = (near.select("entity", "text_key", F.explode("words").alias("term")).distinct()
-             .groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_texts))
-    pairs = stored(pairs, "identifier-terms")
-    # every text counts for a word's frequency, so the whole corpus is searched for the candidate words
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
-    held = stored(sized_join(keyed.select("text_key", words.alias("term")),
-                             stored(pairs.select("term").distinct(), "candidate-terms"), "term", "left_semi")
-                  .distinct(), "term-texts")
-    entities = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    texts = keyed.agg(F.count("*").alias("texts"))
-    judged = (pairs.join(held.groupBy("term").agg(F.count("*").alias("with_term")), "term")
-              .join(entities, "entity").crossJoin(F.broadcast(texts))
-              .withColumn("disclosure", F.col("together") / F.col("with_term"))
-              .withColumn("bits", F.log2(F.col("disclosure") * F.col("texts") / F.col("with_entity")))
-              .where((F.col("disclosure") >= generalise_at) & (F.col("bits") > 0))
-              .groupBy("term").agg(F.max("disclosure").alias("disclosure"), F.max("bits").alias("bits"))
-              .withColumn("action", F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")))
-    return judged, held
+                    _nearby_words(text, F.col("match"), reach).alias("words"))
+            .groupBy("text_key", "entity", "words").agg(F.count("*").alias("copies")))
+    near = stored(near, "identifier-contexts")
+    by_text = (near.select("entity", "text_key", "copies", F.explode("words").alias("term"))
+               .groupBy("entity", "text_key", "term").agg(F.max("copies").alias("copies")))
+    pairs = stored(by_text.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
+                   .where(F.col("texts") >= min_texts).drop("texts"), "identifier-terms")
+    entities = (near.groupBy("entity", "text_key").agg(F.max("copies").alias("copies"))
+                .groupBy("entity").agg(F.sum("copies").alias("with_entity")))
+    # every document counts for a word's frequency; words are counted before they meet the candidates
+    frequency = (docs.select(F.explode(_words(text)).alias("term")).groupBy("term").agg(F.count("*").alias("with_term")))
+    return (pairs.join(frequency, "term").join(entities, "entity")
+            .crossJoin(F.broadcast(docs.agg(F.count("*").alias("documents"))))
+            .withColumn("disclosure", F.least(F.lit(1.0), F.col("together") / F.col("with_term")))
+            .withColumn("bits", F.log2(F.col("disclosure") * F.col("documents") / F.col("with_entity")))
+            .where((F.col("disclosure") >= generalise_at) & (F.col("bits") > 0))
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure"), F.max("bits").alias("bits"))
+            .withColumn("action", F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")))
 
 
 def sanitise(docs: DataFrame, **limits) -> DataFrame:
@@ -110,8 +113,9 @@ def sanitise(docs: DataFrame, **limits) -> DataFrame:
     counts as empty; an empty table gives an empty result; repeated rows are
     treated alike.
     """
-    judged, held = disclosing_terms(docs, **limits)
-    by_text = stored(sized_join(held, stored(judged.select("term", "action"), "disclosing-terms"), "term", "inner")
+    judged = stored(disclosing_terms(docs, **limits).select("term", "action"), "disclosing-terms")
+    words = docs.select(content_key(F.col("text")).alias("text_key"), F.explode(_words(F.col("text"))).alias("term"))
+    by_text = stored(sized_join(words, judged, "term", "inner").distinct()
                      .groupBy("text_key").agg(F.collect_list(F.struct("action", "term")).alias("terms")),
                      "disclosing-texts")
     full = F.coalesce(F.col("text"), F.lit(""))
