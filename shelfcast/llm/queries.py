@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import credentials, near_duplicates, packing, personal_data, token_counts
+from shelfcast.llm import credentials, decontamination, languages, near_duplicates, neighbours, packing, personal_data, quality, token_counts
 from shelfcast.llm import spans as sp
 from shelfcast.llm.common import stored, table
 from shelfcast.session import scratch_dir
@@ -61,3 +61,42 @@ def packed(docs: DataFrame) -> DataFrame:
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``packed`` for the documents table."""
     return packed(table(spark, data_dir, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's labels are kept from learning: a quarter, by its id's check sum."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """Documents with ``lang_pred`` and ``score``, learned from those that are not held out."""
+    learned = docs.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("key"), "text", "lang")
+    return languages.with_language(docs, learned)
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document and how sure it is."""
+    return identified(table(spark, data_dir, "documents")).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by rules learned from the labels that are not held out."""
+    docs, labels = (table(spark, data_dir, name) for name in ("documents", "labels"))
+    labels = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
+    share = quality.SAMPLE / max(1, labels.count())
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    learned = docs.join(F.broadcast(chosen.select("doc_id", F.col("quality").alias("label"))), "doc_id")
+    return quality.with_quality(docs, quality.learn(learned)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontamination.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
