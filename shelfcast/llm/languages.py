@@ -197,7 +197,8 @@ def language(text: Column, net: Network) -> Column:
             parts = [identify(net, batch.iloc[i:i + 500].tolist()) for i in range(0, len(batch), 500)]
             yield pd.DataFrame({"lang": [x for names, _ in parts for x in names],
                                 "score": np.concatenate([s for _, s in parts]) if parts else np.empty(0)})
-    return predicted(text)
+    # otherwise a filter on the result would have every text read twice
+    return predicted.asNondeterministic()(text)
 
 
 def with_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
