@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import BROADCAST_ROWS, sized_join, stored
+from shelfcast.llm.common import sized_join, stored
 from shelfcast.llm.components import components
 
 STRIDE = 1 << 16
@@ -102,9 +102,13 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
-    """One document of each group of near copies, the one with the least doc_id; all columns stay."""
+    """One document of each group of near copies, the one with the least doc_id; all columns stay.
+
+    Rows that share a doc_id, or have none, count as one document.
+    """
+    name = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63))).alias("_name")
     kept = near_duplicates(docs, words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = stored(kept.select(F.col("doc_id").alias("kept_id")).distinct(), "kept-documents")
-    small = kept.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    kept = F.broadcast(kept) if small else kept
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    kept = stored(kept.select(name("doc_id")).distinct(), "kept-documents")
+    # one shuffle on the name serves both the join and the removal of repeated rows
+    return (docs.withColumn("_name", name("doc_id")).join(kept.hint("merge"), "_name", "left_semi")
+            .dropDuplicates(["_name"]).select(*(F.col(f"`{c}`") for c in docs.columns)))
