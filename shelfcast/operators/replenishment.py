@@ -125,9 +125,7 @@ def plan_orders(candidates: DataFrame, suppliers: DataFrame, orders: DataFrame,
     One row per order line.  The numbering window runs over one row per
     supplier with candidates, a set bounded by the supplier dimension.
     """
-    if not settings.auto_reorder:
-        return candidates.limit(0).select(
-            F.lit(None).cast("string").alias("order_number"), "supplier_id", "product_id")
+    candidates = candidates.where(F.lit(settings.auto_reorder))  # switched off: no orders, same columns
     day_start = F.lit(dt.datetime.combine(as_of.date(), dt.time())).cast("timestamp_ntz")
     existing = orders.filter((F.col("order_date") >= day_start)
                              & (F.col("order_date") < F.timestamp_add("DAY", F.lit(1), day_start))
@@ -197,8 +195,8 @@ def reorder_alerts(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One reorder_triggered (info) alert per new order."""
     per_order = lines.groupBy("order_number", "supplier_id").agg(
         F.count(F.lit(1)).alias("lines"), F.first("total_amount").alias("total_amount"))
-    msg = F.format_string("Purchase order %s created for supplier %d with %d line(s)",
-                          F.col("order_number"), F.col("supplier_id"), F.col("lines"))
+    msg = F.format_string("Restocking %d product(s) from supplier %d: see %s",
+                          F.col("lines"), F.col("supplier_id"), F.col("order_number"))
     details = F.to_json(F.struct("order_number", "supplier_id", "lines",
                                  F.col("total_amount").cast("string").alias("total_amount")))
     return per_order.select(*alert_frame("reorder_triggered", "info", F.col("order_number"), msg,
@@ -219,7 +217,7 @@ def overdue_orders(orders: DataFrame, suppliers: DataFrame, as_of: dt.datetime)
 def delay_alerts(overdue: DataFrame, existing_alerts: DataFrame | None, as_of: dt.datetime) -> DataFrame:
     """One delivery_delay (warning) alert per overdue order and day; alerts
     already raised for the same order and day are not repeated."""
-    msg = F.format_string("Purchase order %s is %d day(s) overdue", F.col("order_number"),
+    msg = F.format_string("Nothing received for %s yet; promised %d day(s) ago", F.col("order_number"),
                           F.col("days_overdue"))
     details = F.to_json(F.struct("purchase_order_id", "order_number", "supplier_id", "days_overdue",
                                  F.date_format("expected_delivery_date", "yyyy-MM-dd'T'HH:mm:ss").alias(
@@ -334,6 +332,7 @@ def order_outbox(orders: DataFrame, items: DataFrame, products: DataFrame,
         F.col("total_amount").cast("string").alias("total_amount"),
         F.transform(F.coalesce("_items", F.array()), lambda x: F.struct(
             x["product_id"].alias("product_id"), x["sku"].alias("sku"),
-            x["quantity"].alias("quantity"), x["unit_price"].alias("unit_price"))).alias("items")))
+            x["quantity"].alias("quantity"), x["unit_price"].alias("unit_price"))).alias("items")),
+        {"ignoreNullFields": "false"})
     return (targets.join(lines, "purchase_order_id", "left")
             .select("purchase_order_id", "supplier_id", "endpoint", payload.alias("payload")))

@@ -11,7 +11,7 @@ from shelfcast.operators import policy as pol
 from shelfcast.operators import replenishment as rep
 from shelfcast.plans import common
 from shelfcast.plans.loading import VALIDATED_SALES_CTES
-from shelfcast.sources.sinks import write_table
+from shelfcast.sources.sinks import write_alerts, write_table
 from shelfcast.sources.tables import MONEY
 
 
@@ -116,7 +116,7 @@ def _place_orders(spark, t, policies, out_dir, settings):
         new_items = t.purchase_order_items.unionByName(rep.new_item_rows(lines))
         write_table(new_orders, f"{out_dir}/purchase_orders")
         write_table(new_items, f"{out_dir}/purchase_order_items")
-        write_table(rep.reorder_alerts(lines, settings.as_of), f"{out_dir}/alert_logs")
+        write_alerts(rep.reorder_alerts(lines, settings.as_of), f"{out_dir}/alert_logs")
         outbox = rep.order_outbox(rep.new_order_rows(lines), rep.new_item_rows(lines), t.products, t.suppliers)
         write_table(outbox, f"{out_dir}/order_outbox")
     return lines
@@ -188,7 +188,7 @@ def overdue_order_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     t = common.tables(spark, data_dir)
     overdue = rep.overdue_orders(t.purchase_orders, t.suppliers, settings.as_of)
     if out_dir:
-        write_table(rep.delay_alerts(overdue, existing_alerts, settings.as_of), f"{out_dir}/alert_logs")
+        write_alerts(rep.delay_alerts(overdue, existing_alerts, settings.as_of), f"{out_dir}/alert_logs")
     return overdue.orderBy(F.col("days_overdue").desc(), F.col("purchase_order_id").asc())
 
 

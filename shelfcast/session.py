@@ -33,18 +33,14 @@ def build_session(app_name: str = "shelfcast", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.
 
-    On a cluster ``spark.checkpoint.dir`` must be set by the deployment to a
-    shared file system.  Only a local-mode session without the setting gets
-    a private folder of its own.
+    ``spark.checkpoint.dir`` must be set by the deployment, on a cluster to a
+    shared file system.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; streaming state and "
-                               "lineage cuts need a shared checkpoint folder")
-        import tempfile
-        path = tempfile.mkdtemp(prefix="shelfcast-checkpoints-")
+        raise RuntimeError("spark.checkpoint.dir is not set; streaming state and written "
+                           "intermediate tables need a shared folder")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path

@@ -85,6 +85,11 @@ def clean_sales(sales: DataFrame, products: DataFrame, as_of: dt.datetime,
     return df
 
 
+def _stripped(column: str) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(column, r"(?U)^\s+|\s+$", "")
+
+
 def validate_products(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """One row per product with a status.
 
@@ -100,7 +105,7 @@ def validate_products(products: DataFrame, suppliers: DataFrame) -> DataFrame:
               .when(F.col("unit_cost").isNull() | (F.col("unit_cost") < 0), F.lit("bad_cost"))
               .otherwise(F.lit("ok")))
     return df.select(
-        "product_id", "sku", F.trim(F.col("name")).alias("name"),
-        F.trim(F.col("category")).alias("category"), "supplier_id", "unit_cost",
+        "product_id", "sku", _stripped("name").alias("name"),
+        _stripped("category").alias("category"), "supplier_id", "unit_cost",
         "selling_price", F.coalesce(F.col("is_active"), F.lit(True)).alias("is_active"),
         status.alias("status"))

@@ -176,6 +176,13 @@ def stream_low_stock(spark: SparkSession, data_dir: str, work_dir: str | None =
     return spark.read.parquet(f"{work}/alerts").select("product_id", "alert_time", "stock_after", "safety_stock")
 
 
+ORDER_LINES = ("order_number string, purchase_order_id long, supplier_id long, product_id long, quantity_ordered long, "
+               "unit_price decimal(18,2), line_total decimal(18,2), total_amount decimal(18,2), "
+               "expected_delivery_date timestamp_ntz, status string, order_date timestamp_ntz, created_by string, "
+               "urgency double, batch_id long")
+"""Stated, not inferred: a batch that orders nothing leaves a folder without files."""
+
+
 def reorder_batch(batch: DataFrame, batch_id: int, data_dir: str, out: str, settings: Settings) -> None:
     """Reorder check on one micro-batch of inventory rows.
 
@@ -191,7 +198,7 @@ def reorder_batch(batch: DataFrame, batch_id: int, data_dir: str, out: str, sett
     orders = read_table(spark, data_dir, "purchase_orders")
     items = read_table(spark, data_dir, "purchase_order_items")
     if _exists(spark, f"{out}/lines"):
-        prior = spark.read.parquet(f"{out}/lines").filter(F.col("batch_id") != batch_id).drop("batch_id")
+        prior = spark.read.schema(ORDER_LINES).parquet(f"{out}/lines").filter(F.col("batch_id") != batch_id).drop("batch_id")
         orders = orders.unionByName(rep.new_order_rows(prior))
         items = items.unionByName(rep.new_item_rows(prior))
     pending = rep.on_order(orders, items, products)
@@ -218,5 +225,5 @@ def stream_reorders(spark: SparkSession, data_dir: str, work_dir: str | None = N
     if not _exists(spark, f"{work}/lines"):
         return spark.createDataFrame([], "product_id long, supplier_id long, quantity_ordered long, "
                                          "unit_price decimal(18,2), line_total decimal(18,2), order_number string")
-    return spark.read.parquet(f"{work}/lines").select(
+    return spark.read.schema(ORDER_LINES).parquet(f"{work}/lines").select(
         "product_id", "supplier_id", "quantity_ordered", "unit_price", "line_total", "order_number")
