@@ -116,30 +116,47 @@ def stream_daily_demand(spark: SparkSession, data_dir: str, work_dir: str | None
         "product_id", F.to_date(F.col("day.start")).alias("ds"), "quantity", "revenue", "sale_count")
 
 
-LOW_STOCK_STATE = "cum long, alerted boolean"
-LOW_STOCK_OUT = "product_id long, alert_time timestamp_ntz, stock_after long, safety_stock long"
+LOW_STOCK_STATE = "times array<long>, sale_ids array<long>, quantities array<long>, revision int"
+LOW_STOCK_OUT = "product_id long, alert_time timestamp_ntz, stock_after long, safety_stock long, revision int"
 
 
 def _low_stock_update(key, pdfs, state):
-    """Per product: apply sales in event order to the running stock and emit
-    one alert the first time it falls strictly below safety stock."""
+    """Per product: the first sale, in date order, that takes the stock below
+    its safety stock.
+
+    The state holds the sales up to that one. Later sales cannot change it, so
+    they are let go; as each sale takes a unit at least, the state never
+    outgrows the stock. A sale that arrives late can move the alert to an
+    earlier one, which is then sent as its next revision.
+    """
     import pandas as pd
-    cum, alerted = (state.get if state.exists else (0, False))
+    columns = ["time", "sale_id", "quantity"]
+    times, sale_ids, quantities, revision = state.get if state.exists else ([], [], [], 0)
+    held = pd.DataFrame({"time": times, "sale_id": sale_ids, "quantity": quantities}, dtype="int64")
+    before, alert = None, None
+    for pdf in pdfs:
+        opening, safety = int(pdf["opening"].iloc[0]), int(pdf["safety_stock"].iloc[0])
+        if before is None:
+            before = _crossing(held, opening, safety)
+        new = pdf.sort_values("ingested_at").assign(time=pdf["sale_date"].astype("datetime64[us]").astype("int64"))
+        held = (pd.concat([held, new[columns]]).drop_duplicates("sale_id").sort_values(["time", "sale_id"])
+                .reset_index(drop=True))
+        alert = _crossing(held, opening, safety)
+        if alert:
+            held = held.iloc[:alert[0] + 1]
     rows = []
-    frames = list(pdfs)
-    if frames and not alerted:
-        pdf = pd.concat(frames).sort_values(["sale_date", "sale_id"])
-        opening = int(pdf["opening"].iloc[0])
-        safety = int(pdf["safety_stock"].iloc[0])
-        for sale_date, qty in zip(pdf["sale_date"], pdf["quantity"]):
-            cum += int(qty)
-            if opening - cum < safety:
-                rows.append({"product_id": int(key[0]), "alert_time": sale_date,
-                             "stock_after": opening - cum, "safety_stock": safety})
-                alerted = True
-                break
-    state.update((cum, alerted))
-    yield pd.DataFrame(rows, columns=["product_id", "alert_time", "stock_after", "safety_stock"])
+    if alert and alert[1:] != before[1:]:
+        revision += 1
+        rows.append((int(key[0]), pd.Timestamp(alert[1], unit="us"), alert[2], safety, revision))
+    state.update((*(held[c].tolist() for c in columns), revision))
+    yield pd.DataFrame(rows, columns=["product_id", "alert_time", "stock_after", "safety_stock", "revision"])
+
+
+def _crossing(sales, opening: int, safety: int) -> tuple:
+    """Place, time and stock left of the first of the ordered sales that ends below ``safety``; empty if none does."""
+    left = opening - sales["quantity"].cumsum()
+    below = (left < safety).to_numpy().nonzero()[0]
+    return (int(below[0]), int(sales["time"].iloc[below[0]]), int(left.iloc[below[0]])) if len(below) else ()
 
 
 def stream_low_stock(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -148,8 +165,8 @@ def stream_low_stock(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Running stock from the sales stream with one low-stock alert per
     product, kept as keyed state across micro-batches.
 
-    Sales are applied in sale_date order (ties by sale_id) within each
-    micro-batch; the running total is the product's state.
+    Sales are applied in sale_date order (ties by sale_id), in whatever order
+    and batches they arrive, and copies of a sale count once.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
     work = work_dir or scratch_dir(spark, "low_stock")
@@ -162,18 +179,17 @@ def stream_low_stock(spark: SparkSession, data_dir: str, work_dir: str | None =
     clean = (normalise_sales(src).join(known, "product_id", "left")
              .withColumn("status", sale_status(settings.as_of, F.col("_known").isNotNull()))
              .filter((F.col("status") == "ok") & (F.col("sale_date") >= F.lit(opening_at).cast("timestamp_ntz")))
-             .withColumn("event_time", F.col("sale_date").cast("timestamp"))
-             .withWatermark("event_time", "21 days")
-             .dropDuplicatesWithinWatermark(["sale_id"])
              .join(dims, "product_id")
-             .select("product_id", "sale_id", "sale_date", "quantity", "opening", "safety_stock"))
+             .select("product_id", "sale_id", "sale_date", "quantity", "ingested_at", "opening", "safety_stock"))
     alerts = clean.groupBy("product_id").applyInPandasWithState(
         _low_stock_update, LOW_STOCK_OUT, LOW_STOCK_STATE, "append", GroupStateTimeout.NoTimeout)
     q = (alerts.writeStream.outputMode("append").format("parquet")
          .option("path", f"{work}/alerts").option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(f"{work}/alerts").select("product_id", "alert_time", "stock_after", "safety_stock")
+    sent = spark.read.schema(LOW_STOCK_OUT).parquet(f"{work}/alerts")
+    latest = F.max_by(F.struct("alert_time", "stock_after", "safety_stock"), "revision").alias("latest")
+    return sent.groupBy("product_id").agg(latest).select("product_id", "latest.*")
 
 
 ORDER_LINES = ("order_number string, purchase_order_id long, supplier_id long, product_id long, quantity_ordered long, "
