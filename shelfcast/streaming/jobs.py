@@ -161,12 +161,14 @@ def _crossing(sales, opening: int, safety: int) -> tuple:
 
 def stream_low_stock(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                      opening_at: dt.datetime = dt.datetime(2024, 12, 1), max_files: int | None = None,
+                     delay: str = "35 days",
                      settings: Settings = DEFAULT) -> DataFrame:
     """Running stock from the sales stream with one low-stock alert per
     product, kept as keyed state across micro-batches.
 
     Sales are applied in sale_date order (ties by sale_id), in whatever order
-    and batches they arrive, and copies of a sale count once.
+    and batches they arrive, up to ``delay`` behind the newest one. Copies of a
+    sale count once, also where they name another product.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
     work = work_dir or scratch_dir(spark, "low_stock")
@@ -179,6 +181,9 @@ def stream_low_stock(spark: SparkSession, data_dir: str, work_dir: str | None =
     clean = (normalise_sales(src).join(known, "product_id", "left")
              .withColumn("status", sale_status(settings.as_of, F.col("_known").isNotNull()))
              .filter((F.col("status") == "ok") & (F.col("sale_date") >= F.lit(opening_at).cast("timestamp_ntz")))
+             .withColumn("event_time", F.col("sale_date").cast("timestamp"))
+             .withWatermark("event_time", delay)
+             .dropDuplicatesWithinWatermark(["sale_id"])
              .join(dims, "product_id")
              .select("product_id", "sale_id", "sale_date", "quantity", "ingested_at", "opening", "safety_stock"))
     alerts = clean.groupBy("product_id").applyInPandasWithState(
