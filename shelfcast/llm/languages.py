@@ -85,6 +85,43 @@ def label_positions(net: Network, steps: np.ndarray) -> tuple[np.ndarray, list,
     return scores / scores.sum(axis=1, keepdims=True), ahead, back
 
 
+def _scored(d: Direction, steps: np.ndarray) -> np.ndarray:
+    """One direction's share of the scores (width, languages, windows): ``_read`` in place, without its trace."""
+    inputs, state = d.inputs.reshape(3 * HIDDEN, 256).copy(), d.state.reshape(3 * HIDDEN, HIDDEN).copy()
+    inputs[:2 * HIDDEN] *= 0.5  # the gates' logistic function is a tanh of half its argument
+    state[:2 * HIDDEN] *= 0.5
+    h = np.zeros((HIDDEN, steps.shape[1]), "f4")
+    x, s = (np.empty((3 * HIDDEN, steps.shape[1]), "f4") for _ in range(2))
+    gates, candidate, own = x[:2 * HIDDEN], x[2 * HIDDEN:], s[2 * HIDDEN:]
+    scores = np.empty((len(steps), len(d.labels), steps.shape[1]), "f4")
+    for codes, score in zip(steps, scores):
+        np.take(inputs, codes, axis=1, out=x, mode="clip")
+        np.matmul(state, h, out=s)
+        gates += s[:2 * HIDDEN]
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        own *= gates[HIDDEN:]
+        candidate += own
+        np.tanh(candidate, out=candidate)
+        h -= candidate
+        h *= gates[:HIDDEN]
+        h += candidate
+        np.matmul(d.labels, h, out=score)
+    return scores
+
+
+def position_shares(net: Network, steps: np.ndarray) -> np.ndarray:
+    """The probabilities of ``label_positions`` for a trained network, several times as fast."""
+    scores = _scored(net.forward, steps)
+    scores += _scored(net.backward, steps[::-1])[::-1]
+    scores += net.bias[:, None]
+    scores -= scores.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=1, keepdims=True)
+    return scores
+
+
 def _slopes(d: Direction, steps: np.ndarray, trace: list, errors: np.ndarray) -> list[np.ndarray]:
     """Gradients of one direction's weights, from the last step it read back to the first."""
     inputs, state, labels = np.zeros_like(d.inputs), np.zeros_like(d.state), np.zeros_like(d.labels)
@@ -163,7 +200,7 @@ def identify(net: Network, texts: list[str | None]) -> tuple[list[str], np.ndarr
     codes = np.concatenate(cuts) if cuts else np.empty((0, WIDTH), "u1")
     for at in range(0, len(codes), BLOCK):
         steps = np.ascontiguousarray(codes[at:at + BLOCK].T)
-        shares = np.einsum("tln,tn->ln", label_positions(net, steps)[0], _IS_LETTER[steps].astype("f4"))
+        shares = np.einsum("tln,tn->ln", position_shares(net, steps), _IS_LETTER[steps].astype("f4"))
         for language, share in enumerate(shares):
             pooled[:, language] += np.bincount(owner[at:at + BLOCK], share, len(texts))
     total = pooled.sum(axis=1)

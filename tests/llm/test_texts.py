@@ -40,6 +40,11 @@ def test_gradients_equal_differences():
             assert slope[at] == pytest.approx((sides[0] - sides[1]) / 2e-5, abs=1e-6)
 
 
+def test_reading_equals_training_probabilities():
+    net, steps = languages.untrained(("a", "b", "c")), np.random.default_rng(2).integers(0, 256, (9, 5))
+    assert np.allclose(languages.position_shares(net, steps), languages.label_positions(net, steps)[0], atol=1e-6)
+
+
 def test_languages_of_held_out_texts(spark, odd_docs):
     rng = random.Random(3)
     words = {"xx": ["thon", "ering", "ther", "and"], "yy": ["schen", "ung", "über", "der"]}
