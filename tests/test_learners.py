@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shelfcast.operators import forecasting as fc
@@ -51,20 +52,53 @@ def test_sequence_forecast_is_non_negative_and_complete(spark):
     assert frozen.count() == 3
 
 
-def test_forest_forecast_laws(spark):
-    s = planted(spark, n=200)
-    rows = tr.training_rows(s, "basic")
-    model = tr.fit_forest(rows, "basic", trees=5, depth=4)
-    out = tr.recursive_forecast(model, tr.history_state(s), "basic", 30)
-    assert out.count() == 90 and out.filter(F.col("predicted") < 0).count() == 0
-    assert out.groupBy("product_id").count().filter("count != 30").count() == 0
+def test_tree_forecasts_are_complete_and_follow_the_week(spark):
+    s = planted(spark, n=230)
+    cut = dt.date(2023, 1, 2) + dt.timedelta(days=200)
+    train, test = s.filter(F.col("ds") < F.lit(cut)), s.filter(F.col("ds") >= F.lit(cut))
+    actual = test.select("product_id", F.col("ds").alias("forecast_date"), F.col("quantity").alias("q"))
+    flat = _mae(fc.moving_average(train, 30, 30), actual)
+    for preset, fit, size in (("basic", tr.fit_forest, {"trees": 30}), ("full", tr.fit_boosted, {"rounds": 60})):
+        out = tr.forecast(train, 30, preset, fit, 60, **size).persist()
+        assert out.count() == 90 and out.filter(F.col("predicted") < 0).count() == 0
+        assert out.groupBy("product_id").agg(F.count_distinct("step").alias("n")).filter("n != 30").count() == 0
+        assert _mae(out, actual) < 0.5 * flat
+
+
+def test_features_ignore_the_target_day_and_later_ones():
+    x = np.random.default_rng(1).integers(0, 20, 120).astype("f8")
+    changed = np.where(np.arange(120) >= 80, 10 * x + 7, x)
+    for preset, count in (("basic", 26), ("full", 60)):
+        a, b = (tr.past_features(v, tr.PAST, pd.Timestamp("2023-01-02"), preset) for v in (x, changed))
+        assert len(a) == count
+        assert all(np.array_equal(a[k][:80 - tr.PAST + 1], b[k][:80 - tr.PAST + 1]) for k in a)
+
+
+def test_running_means_equal_the_library_ones():
+    x = pd.Series(np.random.default_rng(2).integers(0, 20, 90).astype("f8"))
+    for preset, adjusted in (("basic", True), ("full", False)):
+        found = tr.past_features(x.to_numpy(), tr.PAST, pd.Timestamp("2023-01-02"), preset)
+        assert np.allclose(found["ema_7"], x.ewm(span=7, adjust=adjusted).mean()[tr.PAST - 1:])
+        assert np.allclose(found["rolling_std_14"], x.rolling(14).std()[tr.PAST - 1:])
+
+
+def test_a_tree_finds_the_best_split():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 9, (60, 3)).astype("f8"), rng.normal(size=60)
+    codes, edges = tr._binned(x)
+    tree, fitted, removed = tr.grow(codes, edges, y, np.ones((1, 60)), 1, 3)
+    squares = lambda v: ((v - v.mean()) ** 2).sum()
+    best = min(squares(y[side]) + squares(y[~side]) for f in range(3) for c in range(8)
+               for side in [x[:, f] <= c] if 3 <= side.sum() <= 57)
+    assert np.isclose(((y - fitted[0]) ** 2).sum(), best) and np.isclose(removed.sum(), squares(y) - best)
+    assert np.allclose([tree.predict(row)[0] for row in x], fitted[0])
 
 
-def test_training_features_ignore_later_rows(spark):
-    s = planted(spark, n=120, products=1)
-    origin = dt.date(2023, 1, 2) + dt.timedelta(days=80)
-    changed = s.withColumn("quantity", F.when(F.col("ds") > F.lit(origin), F.col("quantity") * 10 + 7)
-                           .otherwise(F.col("quantity")))
-    a = tr.training_rows(s, "full", train_frac=None, min_rows=1).filter(F.col("ds") <= F.lit(origin)).drop("label")
-    b = tr.training_rows(changed, "full", train_frac=None, min_rows=1).filter(F.col("ds") <= F.lit(origin)).drop("label")
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_importance_and_tuning(spark):
+    s = planted(spark, n=150)
+    top = tr.importance(s, "full", tr.fit_boosted, 60, rounds=20).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, 21))
+    assert all(a.importance >= b.importance >= 0 for a, b in zip(top, top[1:]))
+    tuned = tr.tune(s, ((1, 4, 0.2, 30), (2, 1, 0.001, 2)), 3, 60)
+    errors = {(r.product_id, r.candidate): r.mean_rmse for r in tuned.collect()}
+    assert len(errors) == 6 and all(errors[p, 1] < errors[p, 2] for p in (1, 2, 3))
