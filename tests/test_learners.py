@@ -1,14 +1,17 @@
 """Laws of the learned forecasters on small planted series built here."""
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import forecasting as fc
 from shelfcast.operators import learners as lr
 from shelfcast.operators import trees as tr
+from shelfcast.plans import common, learning
 
 
 def planted(spark, n=420, products=3, seed=5):
@@ -102,3 +105,22 @@ def test_importance_and_tuning(spark):
     tuned = tr.tune(s, ((1, 4, 0.2, 30), (2, 1, 0.001, 2)), 3, 60)
     errors = {(r.product_id, r.candidate): r.mean_rmse for r in tuned.collect()}
     assert len(errors) == 6 and all(errors[p, 1] < errors[p, 2] for p in (1, 2, 3))
+
+
+def test_many_sales_on_few_days_still_get_ninety_days(spark, sf0001, workdir):
+    folder = Path(workdir) / "short-history"
+    folder.mkdir()
+    for table in Path(sf0001).iterdir():
+        if table.name != "sales_records.parquet":
+            (folder / table.name).symlink_to(table)
+    # made up: real sales, moved to one product and twenty days
+    number = F.row_number().over(Window.orderBy("sale_id"))
+    product = F.lit(spark.read.parquet(f"{sf0001}/products.parquet").where("is_active").agg(F.min("product_id")).first()[0])
+    sales = common.clean(common.tables(spark, sf0001)).select("sale_id").distinct().limit(120)
+    rows = (spark.read.parquet(f"{sf0001}/sales_records.parquet").join(sales, "sale_id").dropDuplicates(["sale_id"])
+            .withColumn("product_id", product).withColumn("sale_date", F.timestamp_add(
+                "DAY", number % 20, F.lit(dt.datetime(2024, 12, 1)).cast("timestamp_ntz"))))
+    rows.write.parquet(str(folder / "sales_records.parquet"))
+    found = learning.demand_forecast_run(spark, str(folder), forest_trees=5).collect()
+    assert len({r.forecast_date for r in found}) == len(found) == 90
+    assert all(np.isfinite([r.predicted_demand, r.lower_bound, r.upper_bound]).all() for r in found)
