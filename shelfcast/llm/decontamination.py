@@ -1,14 +1,16 @@
 """Benchmark items in training documents, even with other numbers, names or units.
 
 Numbers, names and units become typed placeholders. Windows of the resulting
-templates are joined by content, and an item counts as leaked if most of its
-windows occur and its placeholders are filled alike throughout.
+templates are looked up in every text, and an item counts as leaked if most of
+its windows occur and one of its occurrences fills the placeholders alike
+throughout.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from shelfcast.llm.common import content_key, sized_join, stored
 WORDS = 5
 SIMILARITY = 0.8
 BLOCK = 500_000
-"""Benchmark windows looked for in one pass over the documents; more take further passes."""
+"""Benchmark words looked for in one pass over the documents; more take further passes."""
 UNITS = frozenset("mm cm m km g kg mg t l ml s ms min h hour hours minute minutes second seconds day days week weeks "
                   "year years meter meters metre metres mile miles inch inches foot feet gram grams kilogram kilograms "
                   "pound pounds ounce ounces liter liters litre litres dollar dollars euro euros cent cents percent".split())
@@ -28,9 +30,8 @@ UNITS = frozenset("mm cm m km g kg mg t l ml s ms min h hour hours minute minute
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:|\n]")
 _MARK, _NUMBER, _CAPITAL, _UNIT = 1, 2, 4, 8
 _SLOTS = np.array([0x9E3779B97F4A7C10, 0xC2B2AE3D27D4EB40, 0x165667B19E3779F0], "u8")  # codes of the placeholders
-_NAMES = ("<number>", "<name>", "<unit>")
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WORDS)], "u8")
-WINDOWS = "id binary, window string, slots array<string>"
+_SPAN = np.arange(WORDS)
 
 
 class _Codes(dict):
@@ -47,8 +48,8 @@ class _Codes(dict):
         return code
 
 
-def _template(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Template codes, placeholder kinds (-1: a plain word), and where each came from among the tokens.
+def _template(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word: its code in the template, its own code, and whether it is a placeholder.
 
     A capitalised word is a name unless it starts a sentence or line; a unit
     is one only behind a number.
@@ -61,81 +62,159 @@ def _template(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndar
     slot[(kind & _NUMBER) > 0] = 0
     slot[((kind & _CAPITAL) > 0) & ((before & _MARK) == 0)] = 1
     slot[((kind & _UNIT) > 0) & ((before & _NUMBER) > 0)] = 2
-    coded = np.where(slot >= 0, _SLOTS[slot], coded & np.uint64(~15 & (1 << 64) - 1))
-    at = np.flatnonzero((kind & _MARK) == 0)
-    return coded[at], slot[at], at, tokens
+    own = coded & np.uint64(~15 & (1 << 64) - 1)
+    words = (kind & _MARK) == 0
+    return np.where(slot >= 0, _SLOTS[slot], own)[words], own[words], slot[words] >= 0
 
 
-def window_hashes(coded: np.ndarray) -> np.ndarray:
-    n = len(coded) - WORDS + 1
+def window_hashes(coded: np.ndarray, words: int = WORDS) -> np.ndarray:
+    n = len(coded) - words + 1
     if n < 1:
         return np.empty(0, "u8")
-    return sum(coded[i:i + n] * _FACTORS[i] for i in range(WORDS))
-
-
-def _finding(wanted: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Template windows of (id, text) rows, with the fillings of their slots; only those in ``wanted``, if given."""
+    return sum(coded[i:i + n] * _FACTORS[i] for i in range(words))
+
+
+@dataclass
+class _Wanted:
+    """Benchmark items laid end to end, and their distinct windows in order of hash."""
+    ids: pa.Array
+    first: np.ndarray  # where each item starts in the three arrays of words; one more for the end
+    coded: np.ndarray
+    own: np.ndarray
+    slot: np.ndarray
+    hashes: np.ndarray
+    owners: np.ndarray
+    sizes: np.ndarray
+
+
+def _wanted(items: pa.Table) -> _Wanted:
+    coded, own = (np.frombuffer(b"".join(items.column(c).to_pylist()), "u8") for c in ("coded", "own"))
+    slot = np.frombuffer(b"".join(items.column("slot").to_pylist()), "?")
+    lengths = items.column("words").to_numpy()
+    first = np.concatenate([[0], np.cumsum(lengths)]).astype("i8")
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    hashes = window_hashes(coded)
+    whole = owner[:len(hashes)] == owner[WORDS - 1:]
+    pairs = np.unique(np.rec.fromarrays([hashes[whole], owner[:len(hashes)][whole]], names="hash,owner"))
+    return _Wanted(items.column("item_id").combine_chunks(), first, coded, own, slot, pairs["hash"].copy(),
+                   pairs["owner"].copy(), np.bincount(pairs["owner"], minlength=len(lengths)))
+
+
+def _owners(found: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The owners of each distinct hash in ``found``, one after the other."""
+    found = np.unique(found)
+    low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, "right")
+    n = high - low
+    return owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
+
+def _consistent(asked: np.ndarray, given: np.ndarray) -> bool:
+    """Whether the same value in the item nearly always meets the same value in the text."""
+    values, a = np.unique(asked, return_inverse=True)
+    others, b = np.unique(given, return_inverse=True)
+    pairs, n = np.unique(a * len(others) + b, return_counts=True)
+    most = np.zeros(len(values), "i8")
+    np.maximum.at(most, pairs // max(1, len(others)), n)
+    return most.sum() >= SIMILARITY * len(asked)
+
+
+def _filled_alike(item: tuple[np.ndarray, np.ndarray, np.ndarray], own: np.ndarray, places: np.ndarray,
+                  hashes: np.ndarray) -> bool:
+    """Whether some occurrence of the item fills its placeholders consistently.
+
+    ``places`` are the text's windows of interest in order of hash, then place,
+    and ``hashes`` their hashes. Windows of one occurrence lie as far apart in
+    the text as in the item, but for words put in or left out. So every offset
+    between text and item at which windows meet is tried, those with most
+    windows first, and each window of the item is read where the text has it
+    closest to that offset.
+    """
+    coded, values, slot = item
+    if not slot.any():
+        return True
+    asked = window_hashes(coded)
+    low, high = np.searchsorted(hashes, asked), np.searchsorted(hashes, asked, "right")
+    at = np.flatnonzero(high > low)
+    low, high = low[at], high[at]
+    met = np.zeros(len(own) + len(coded), "i8")
+    for i, a, b in zip(at, low, high):
+        met[places[a:b] - i + len(coded)] += 1
+    offsets = np.flatnonzero(met)
+    rank = np.cumsum(np.concatenate([[0], hashes[1:] != hashes[:-1]]))
+    keys = rank * (len(own) + 1) + places
+    words, holes = values[at[:, None] + _SPAN], slot[at[:, None] + _SPAN]
+    for offset in offsets[np.argsort(-met[offsets], kind="stable")] - len(coded):
+        target = np.clip(at + offset, 0, len(own))
+        above = np.searchsorted(keys, rank[low] * (len(own) + 1) + target)
+        below, above = np.maximum(above - 1, low), np.minimum(above, high - 1)
+        chosen = np.where(np.abs(places[below] - target) < np.abs(places[above] - target), places[below], places[above])
+        if _consistent(words[holes], own[chosen[:, None] + _SPAN][holes]):
+            return True
+    return False
+
+
+def _held(text: str, codes: _Codes, wanted: _Wanted) -> Iterator[tuple[int, float]]:
+    """Places of the items that a text holds, with the share of their windows that occur."""
+    coded, own, _ = _template(text, codes)
+    found = window_hashes(coded)
+    if not len(found) or not len(wanted.hashes):
+        return
+    place = np.minimum(np.searchsorted(wanted.hashes, found), len(wanted.hashes) - 1)
+    places = np.flatnonzero(wanted.hashes[place] == found)
+    if not len(places):
+        return
+    places = places[np.argsort(found[places], kind="stable")]
+    items, met = np.unique(_owners(found[places], wanted.hashes, wanted.owners), return_counts=True)
+    share = met / wanted.sizes[items]
+    for k, part in zip(items[share >= SIMILARITY], share[share >= SIMILARITY]):
+        own_words = slice(wanted.first[k], wanted.first[k + 1])
+        if _filled_alike((wanted.coded[own_words], wanted.own[own_words], wanted.slot[own_words]), own, places, found[places]):
+            yield k, part
+
+
+def _finding(wanted: _Wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
         for batch in batches:
-            ids, windows, slots = [], [], []
-            for row in range(batch.num_rows):
-                coded, slot, at, tokens = _template(batch.column("text")[row].as_py() or "", codes)
-                hashes = window_hashes(coded)
-                starts = np.arange(len(hashes))
-                if wanted is not None:
-                    place = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
-                    starts = starts[wanted[place] == hashes]
-                for s in starts:
-                    span = range(s, s + WORDS)
-                    ids.append(row)
-                    windows.append(" ".join(_NAMES[slot[i]] if slot[i] >= 0 else tokens[at[i]].lower() for i in span))
-                    slots.append([tokens[at[i]].lower() for i in span if slot[i] >= 0])
+            held = [(row, k, share) for row in range(batch.num_rows)
+                    for k, share in _held(batch.column("text")[row].as_py(), codes, wanted)]
+            rows, items, shares = zip(*held) if held else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(ids, pa.int32())), pa.array(windows, pa.string()),
-                 pa.array(slots, pa.list_(pa.string()))], names=["id", "window", "slots"])
+                [batch.column("text_key").take(pa.array(rows, pa.int32())), wanted.ids.take(pa.array(items, pa.int64())),
+                 pa.array(shares, pa.float64())], names=["text_key", "item_id", "share"])
     return find
 
 
-def _hash_of(window: str) -> int:
-    import xxhash
-    plain = lambda w: xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) & ~15
-    codes = [int(_SLOTS[_NAMES.index(w)]) if w in _NAMES else plain(w) for w in window.split(" ")]
-    return sum(c * int(f) for c, f in zip(codes, _FACTORS)) % (1 << 64)
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codes = _Codes()
+    for batch in batches:
+        found = [_template(text, codes) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("item_id"), pa.array([len(f[0]) for f in found], pa.int64()),
+             *(pa.array([f[i].tobytes() for f in found], pa.binary()) for i in range(3))],
+            names=["item_id", "words", "coded", "own", "slot"])
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(text_key, item_id, share): the items of ``benchmark`` (item_id, text) that each distinct text holds.
 
     An item is held if at least ``SIMILARITY`` of its distinct template windows
-    of ``WORDS`` words occur and as large a part of its placeholders is filled
-    consistently: the same value in the item always meets the same value in the
-    text. Items of fewer than ``WORDS`` words say too little to be found.
+    of ``WORDS`` words occur and, in one of its occurrences, as large a part of
+    its placeholders is filled consistently: the same value in the item always
+    meets the same value in the text. Items of fewer than ``WORDS`` words say too little to be found.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select(
-        F.to_binary(F.col("item_id").cast("string"), F.lit("utf-8")).alias("id"), "text")
-    items = stored(items.mapInArrow(_finding(None), WINDOWS).select(
-        F.col("id").cast("string").cast("long").alias("item_id"), "window", F.col("slots").alias("asked")), "item-windows")
-    windows = stored(items.select("window").distinct().withColumn("number", F.monotonically_increasing_id()), "windows")
-    texts = docs.where(F.col("text").isNotNull()).select(content_key(F.col("text")).alias("id"), "text")
-    blocks = -(-windows.count() // BLOCK)
-    hits = None
-    for block in range(max(1, blocks)):
-        chosen = windows.where(F.col("number") % max(1, blocks) == block).select("window").toLocalIterator()
-        wanted = np.sort(np.array([_hash_of(r.window) for r in chosen] or [0], "u8"))
-        found = texts.mapInArrow(_finding(wanted), WINDOWS)
-        hits = found if hits is None else hits.union(found)
-    hits = stored(hits.distinct(), "window-hits")
-    pairs = stored(sized_join(hits, items, "window", "inner").withColumnRenamed("id", "text_key"), "window-pairs")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
-    near = (pairs.groupBy("text_key", "item_id").agg(F.count_distinct("window").alias("met")).join(sizes, "item_id")
-            .withColumn("share", F.col("met") / F.col("windows")).where(F.col("share") >= SIMILARITY))
-    filled = (pairs.select("text_key", "item_id", F.explode(F.arrays_zip("asked", "slots")).alias("slot"))
-              .groupBy("text_key", "item_id", "slot").agg(F.count("*").alias("n"))
-              .groupBy("text_key", "item_id", "slot.asked").agg(F.max("n").alias("most"), F.sum("n").alias("all"))
-              .groupBy("text_key", "item_id").agg((F.sum("most") / F.sum("all")).alias("consistent")))
-    return (near.join(filled, ["text_key", "item_id"], "left")
-            .where(F.coalesce("consistent", F.lit(1.0)) >= SIMILARITY).select("text_key", "item_id", "share"))
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").mapInArrow(
+        _templates, f"item_id {kind}, words long, coded binary, own binary, slot binary")
+    items = stored(items.where("words > 0").withColumn("number", F.monotonically_increasing_id()), "item-templates")
+    blocks = max(1, -(-(items.agg(F.sum("words")).first()[0] or 0) // BLOCK))
+    texts = docs.where(F.col("text").isNotNull()).select(content_key(F.col("text")).alias("text_key"), "text")
+    held = None
+    for block in range(blocks):
+        wanted = _wanted(items.where(F.col("number") % blocks == block).drop("number").toArrow())
+        found = texts.mapInArrow(_finding(wanted), f"text_key binary, item_id {kind}, share double")
+        held = found if held is None else held.union(found)
+    return held.groupBy("text_key", "item_id").agg(F.max("share").alias("share"))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

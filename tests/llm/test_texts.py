@@ -147,3 +147,19 @@ def test_questions_with_other_numbers_and_names_are_leaks(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.leaks(docs, items).collect()) == [(0, 1), (1, 1), (5, 1)]
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, items).collect()) == [2, 3, 4]
     assert decontamination.leaks(docs.limit(0), items).count() == decontamination.leaks(docs, items.limit(0)).count() == 0
+
+
+def _leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_one_consistent_occurrence_is_a_leak(spark):
+    item = "When Tom has 3 apples and gives 2 apples to Ann, then Tom keeps 3 minus 2 apples and Ann is glad."
+    variant = "When Bob has 7 apples and gives 4 apples to Eve, then Bob keeps 7 minus 4 apples and Eve is glad."
+    mixed = "When Bob has 7 apples and gives 4 apples to Eve, then Tim keeps 9 minus 5 apples and Zoe is glad."
+    series = "Which number comes next in the series 2, 5, 11, 23, 47, 95, 191, 383 and why is it so"
+    longer = series.replace("comes", "then comes")
+    texts = [f"{item} {variant}", " ".join([mixed, variant, mixed, item, mixed]), mixed, series, f"1 2 3 4 5 6 7 8 9. {longer}"]
+    assert _leaks(spark, texts, [item, series]) == [(0, 0), (1, 0), (3, 1), (4, 1)]
