@@ -28,6 +28,9 @@ UNITS = frozenset("mm cm m km g kg mg t l ml s ms min h hour hours minute minute
                   "pound pounds ounce ounces liter liters litre litres dollar dollars euro euros cent cents percent".split())
 
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:|\n]")
+_UNSPACED = re.compile("[\u0e01-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1050-\u108f\u1780-\u17d3\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+                       "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+"""Characters of scripts that put no spaces between words; each counts as a word."""
 _MARK, _NUMBER, _CAPITAL, _UNIT = 1, 2, 4, 8
 _SLOTS = np.array([0x9E3779B97F4A7C10, 0xC2B2AE3D27D4EB40, 0x165667B19E3779F0], "u8")  # codes of the placeholders
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WORDS)], "u8")
@@ -54,7 +57,7 @@ def _template(text: str, codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndar
     A capitalised word is a name unless it starts a sentence or line; a unit
     is one only behind a number.
     """
-    tokens = _TOKEN.findall(text)
+    tokens = _TOKEN.findall(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text))
     coded = np.fromiter(map(codes.__getitem__, tokens), "u8", len(tokens))
     kind = (coded & np.uint64(15)).astype("u1")
     before = np.concatenate([np.array([_MARK], "u1"), kind[:-1]]) if len(kind) else kind
@@ -85,6 +88,7 @@ class _Wanted:
     hashes: np.ndarray
     owners: np.ndarray
     sizes: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by length: hashes of whole items, in order, and their owners
 
 
 def _wanted(items: pa.Table) -> _Wanted:
@@ -96,8 +100,15 @@ def _wanted(items: pa.Table) -> _Wanted:
     hashes = window_hashes(coded)
     whole = owner[:len(hashes)] == owner[WORDS - 1:]
     pairs = np.unique(np.rec.fromarrays([hashes[whole], owner[:len(hashes)][whole]], names="hash,owner"))
+    short = {}
+    for n in range(1, WORDS):
+        found = np.flatnonzero(lengths == n)
+        if len(found):
+            codes = np.concatenate([window_hashes(own[first[k]:first[k + 1]], n) for k in found])
+            order = np.argsort(codes)
+            short[n] = codes[order], found[order]
     return _Wanted(items.column("item_id").combine_chunks(), first, coded, own, slot, pairs["hash"].copy(),
-                   pairs["owner"].copy(), np.bincount(pairs["owner"], minlength=len(lengths)))
+                   pairs["owner"].copy(), np.bincount(pairs["owner"], minlength=len(lengths)), short)
 
 
 def _owners(found: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -156,6 +167,9 @@ def _filled_alike(item: tuple[np.ndarray, np.ndarray, np.ndarray], own: np.ndarr
 def _held(text: str, codes: _Codes, wanted: _Wanted) -> Iterator[tuple[int, float]]:
     """Places of the items that a text holds, with the share of their windows that occur."""
     coded, own, _ = _template(text, codes)
+    for n, (hashes, owners) in wanted.short.items():
+        found = window_hashes(own, n)
+        yield from ((k, 1.0) for k in _owners(found[np.isin(found, hashes)], hashes, owners))
     found = window_hashes(coded)
     if not len(found) or not len(wanted.hashes):
         return
@@ -201,7 +215,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     An item is held if at least ``SIMILARITY`` of its distinct template windows
     of ``WORDS`` words occur and, in one of its occurrences, as large a part of
     its placeholders is filled consistently: the same value in the item always
-    meets the same value in the text. Items of fewer than ``WORDS`` words say too little to be found.
+    meets the same value in the text. An item of fewer than ``WORDS`` words
+    says too little without its own numbers and names, so it is held where all
+    its words follow each other unchanged.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").mapInArrow(

@@ -163,3 +163,10 @@ def test_one_consistent_occurrence_is_a_leak(spark):
     longer = series.replace("comes", "then comes")
     texts = [f"{item} {variant}", " ".join([mixed, variant, mixed, item, mixed]), mixed, series, f"1 2 3 4 5 6 7 8 9. {longer}"]
     assert _leaks(spark, texts, [item, series]) == [(0, 0), (1, 0), (3, 1), (4, 1)]
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["中国的首都是哪里?", "Who wrote Faust?", "เมืองหลวงของไทยคืออะไร", "!?"]
+    texts = ["问题:中国的首都是哪里?北京。", "中国的河流很长。", "Tell me: who wrote Faust? Goethe.", "Who wrote Hamlet?",
+             "ถาม เมืองหลวงของไทยคืออะไร ตอบ"]
+    assert _leaks(spark, texts, items) == [(0, 0), (2, 1), (4, 2)]
