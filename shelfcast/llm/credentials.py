@@ -25,7 +25,7 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 
 LOGIN = r"(?<![A-Za-z])(?i:user(?:_?name)?|login|client_?id)\x20*+[:=]\x20*+[A-Za-z0-9@._-]{3,}+"
 RANDOM = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])"
-          r"[A-Za-z0-9+/]{20,80}+(?![A-Za-z0-9+/])")
+          r"[A-Za-z0-9+/]{20,}+(?:={1,2}+(?![A-Za-z0-9+/=]))?+")
 ENDPOINT = r"(?<![A-Za-z])(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis)://[^\s\"'<>]++"
 
 
