@@ -26,6 +26,9 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 LOGIN = r"(?<![A-Za-z])(?i:user(?:_?name)?|login|client_?id)\x20*+[:=]\x20*+[A-Za-z0-9@._-]{3,}+"
 RANDOM = (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])"
           r"[A-Za-z0-9+/]{20,}+(?:={1,2}+(?![A-Za-z0-9+/=]))?+")
+CARRIED = (RANDOM + "(?=@)|"
+           r"(?<=[?&;][A-Za-z_-]{0,20}(?i:sig|signature|key|auth|code|credential|pass|pwd)=)" + RANDOM)
+"""A random-looking string that an address carries to log in: before the @, or as a parameter named for it."""
 ENDPOINT = r"(?<![A-Za-z])(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis)://[^\s\"'<>]++"
 
 
@@ -49,26 +52,41 @@ def _weak_parts(text: Column) -> Column:
         sp.labelled(sp.matches(text, ENDPOINT, text.contains("://")), "endpoint", 5))
 
 
+def _path_parts(text: Column, weak: Column) -> Column:
+    """Random-looking parts that only belong to the path of an address."""
+    carried = sp.labelled(sp.matches(text, CARRIED, text.rlike(r"://[^\s@]*+@|[?&;][A-Za-z_-]++=")), "random", 4)
+    inside = F.filter(weak, lambda w: w["kind"] == "random")
+    outside = sp.without_overlap(inside, F.filter(weak, lambda w: w["kind"] == "endpoint"))
+    return F.array_except(F.array_except(inside, outside), carried)
+
+
 def linked_parts(docs: DataFrame, scope: int = 200) -> DataFrame:
     """Weak parts that complete a credential: per text, their spans.
 
     An identifier (login, access key) or endpoint and a secret belong together
-    if they start within ``scope`` characters. The interval join pairs them by
-    stretches of that length, each of which has room for few parts only.
+    if they start within ``scope`` characters and do not overlap. A piece of an
+    address's path is no secret to any address, so plain links stay; a secret
+    that an address carries to log in completes it. The interval join pairs
+    parts by stretches of that length, each of which has room for few only.
     """
     text = F.col("text")
     parts = (docs.where(text.isNotNull())
-             .select(content_key(text).alias("text_key"), secrets(text).alias("base"), _weak_parts(text).alias("weak"))
-             .where((F.size("weak") > 0) & (F.size("weak") + F.size("base") > 1)).distinct())
+             .select(content_key(text).alias("text_key"), secrets(text).alias("base"), "text", _weak_parts(text).alias("weak"))
+             .where((F.size("weak") > 0) & (F.size("weak") + F.size("base") > 1))
+             .select("text_key", "base", "weak", _path_parts(text, F.col("weak")).alias("path")).distinct())
     loose = sp.without_overlap(F.col("weak"), F.col("base"))
-    parts = stored(parts.select("text_key", F.explode(F.concat("base", loose)).alias("part")), "credential-parts")
+    parts = parts.select("text_key", "path", F.explode(F.concat("base", loose)).alias("part"))
+    parts = stored(parts.select("text_key", "part", F.array_contains("path", F.col("part")).alias("in_path")),
+                   "credential-parts")
     secret = F.col("part.kind").isin("assign", "hex", "random")
     stretch = F.floor(F.col("part.start") / scope)
-    one = parts.where(secret).select("text_key", F.col("part").alias("secret"), stretch.alias("stretch"))
+    one = parts.where(secret).select("text_key", F.col("part").alias("secret"), "in_path", stretch.alias("stretch"))
     other = parts.where(~secret).select("text_key", F.col("part").alias("other"),
                                         F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"))
+    apart = (F.col("secret.end") <= F.col("other.start")) | (F.col("other.end") <= F.col("secret.start"))
     pairs = one.join(other, ["text_key", "stretch"]).where(
-        F.abs(F.col("secret.start") - F.col("other.start")) <= scope)
+        (F.abs(F.col("secret.start") - F.col("other.start")) <= scope)
+        & F.when(F.col("other.kind") == "endpoint", ~F.col("in_path")).otherwise(apart))
     return (pairs.select("text_key", F.explode(F.array("secret", "other")).alias("part"))
             .where(F.col("part.rank") >= len(KINDS)).distinct()
             .groupBy("text_key").agg(F.collect_list("part").alias("linked")))
