@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import sized_join, stored
+from shelfcast.llm.common import content_key, sized_join, stored
 from shelfcast.llm.components import components
 
 STRIDE = 1 << 16
@@ -81,6 +81,14 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     return around.join(least, "middle").where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
+def _rooted(hashed: DataFrame, first: Column) -> DataFrame:
+    """(bits, first, root) of each distinct fingerprint: its least ``first`` and the group of near copies it is in."""
+    prints = stored(hashed.groupBy("bits").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    roots = components(linked_fingerprints(prints)).select(F.col("node").alias("bits"), "root")
+    named = prints.join(roots, "bits", "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    return stored(named, "fingerprint-roots")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document: its SimHash and the least doc_id of its near copies.
 
@@ -91,11 +99,8 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     an empty table gives an empty result; columns but doc_id and text are ignored.
     """
     hashed = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("bits")), "fingerprints")
-    prints = stored(hashed.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = components(linked_fingerprints(prints)).select(F.col("node").alias("bits"), "root")
-    named = prints.join(roots, "bits", "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    named = stored(named, "fingerprint-roots")
-    least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = _rooted(hashed, F.col("doc_id"))
+    least = named.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = stored(named.join(least, "root").select("bits", "component_id"), "fingerprint-classes")
     return sized_join(hashed, classes, "bits", "inner").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
@@ -104,11 +109,15 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     """One document of each group of near copies, the one with the least doc_id; all columns stay.
 
-    Rows that share a doc_id, or have none, count as one document.
+    Documents without a doc_id come last, and the text's digest decides between
+    equal ones, so different texts never count as one for what their ids are.
     """
-    name = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63))).alias("_name")
-    kept = near_duplicates(docs, words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = stored(kept.select(name("doc_id")).distinct(), "kept-documents")
-    # one shuffle on the name serves both the join and the removal of repeated rows
-    return (docs.withColumn("_name", name("doc_id")).join(kept.hint("merge"), "_name", "left_semi")
-            .dropDuplicates(["_name"]).select(*(F.col(f"`{c}`") for c in docs.columns)))
+    hashed = docs.select("doc_id", fingerprint(F.col("text"), words).alias("bits"), content_key(F.col("text")).alias("digest"))
+    first = _rooted(hashed, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
+    name = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("")).alias("_name")
+    kept = stored(first.groupBy("root").agg(F.min("first").alias("first"))
+                  .select(name("first.doc_id"), F.col("first.digest").alias("_digest")), "kept-documents")
+    # repeated rows are reduced before the shuffle, which then serves the join too
+    return (docs.withColumn("_name", name("doc_id")).withColumn("_digest", content_key(F.col("text")))
+            .dropDuplicates(["_name", "_digest"]).join(kept.hint("merge"), ["_name", "_digest"], "left_semi")
+            .select(*(F.col(f"`{c}`") for c in docs.columns)))

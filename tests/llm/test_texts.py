@@ -132,6 +132,16 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in rows} == root
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(12)
+    texts = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(50)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]),
+            (9, texts[4]), (8, texts[4]), (None, texts[4]), (None, texts[5])]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.text: r.doc_id for r in kept}[texts[4]] == 8
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(900, 901)], "a long, b long")
     found = {r.node: r.root for r in components(edges).collect()}
