@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import credentials, decontamination, languages, near_duplicates, neighbours, packing, personal_data, quality, token_counts
+from shelfcast.llm import (credentials, decontamination, fill_in_middle, languages, near_duplicates, neighbours, packing,
+                           personal_data, quality, quality_rules, token_counts, whitening)
 from shelfcast.llm import spans as sp
 from shelfcast.llm.common import stored, table
 from shelfcast.session import scratch_dir
@@ -100,3 +101,28 @@ def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of every document, whether it fails the two basic rules, and whether it passes all of them."""
+    figures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return quality_rules.judge(table(spark, data_dir, "documents"), figures=figures).select(
+        "doc_id", *figures, failed.alias("base_failed"), "kept")
+
+
+def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's place along the 16 directions of largest variance, one row for each."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings"), components=16)
+    return found.select("vec_id", "n", "deviation", "explained", "identity_error",
+                        F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", "deviation", "whitened",
+        F.get("explained", F.col("place")).alias("explained"), "identity_error")
+
+
+def fill_in_middle_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document was rearranged, with digests of the result and of the text won back from it."""
+    found = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
