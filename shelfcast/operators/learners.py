@@ -161,6 +161,24 @@ def predict_sequence(models: DataFrame, periods: int = 30, sd_factor: float = 1.
                            (F.lit(sd_factor) * F.col("tail_sd")).alias("std"), F.lit("sequence").alias("model"))
 
 
+def continued(models: DataFrame, series: DataFrame) -> DataFrame:
+    """Stored sequence models, set to go on from the newest values of ``series``.
+
+    Coefficients and scaler stay as fitted; the newest values are scaled with
+    the stored minimum and maximum, so they may leave the range 0 to 1.
+    Models without a full look-back window in ``series`` are left out.
+    """
+    newest = Window.partitionBy("product_id").orderBy(F.col("ds").desc())
+    stored = models.drop("last_ds", "last_window")
+    scaled = (F.col("quantity") - F.col("lo")) / F.when(F.col("hi") > F.col("lo"), F.col("hi") - F.col("lo")).otherwise(1.0)
+    recent = (series.select("product_id", "ds", "quantity").join(stored.select("product_id", "lookback", "lo", "hi"), "product_id")
+              .withColumn("_back", F.row_number().over(newest)).filter(F.col("_back") <= F.col("lookback"))
+              .groupBy("product_id").agg(F.max("ds").alias("last_ds"),
+                                         F.array_sort(F.collect_list(F.struct("ds", scaled.alias("x")))).alias("_w")))
+    return (stored.join(recent, "product_id").filter(F.size("_w") == F.col("lookback"))
+            .withColumn("last_window", F.transform("_w", lambda v: v["x"])).drop("_w"))
+
+
 def update_sequence(models: DataFrame, series: DataFrame, new_days: int = 7, penalty: float = 1.0) -> DataFrame:
     """Refit each stored sequence model on its newest ``new_days`` windows.
 

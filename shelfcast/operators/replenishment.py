@@ -239,6 +239,39 @@ def low_stock(products: DataFrame, inventory: DataFrame, policies: DataFrame) ->
                      (F.col("safety_stock") - F.col("current_stock")).alias("shortage"))
 
 
+def expected_deliveries(orders: DataFrame, items: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Units still to come on open orders, per product and day; overdue ones are expected on the day of ``as_of``."""
+    due = orders.filter(is_open(F.col("status"))).select("purchase_order_id", F.greatest(
+        F.to_date("expected_delivery_date"), F.lit(as_of.date())).alias("day"))
+    units = F.greatest(F.lit(0).cast("long"), F.col("quantity_ordered") - F.col("quantity_received"))
+    return items.join(due, "purchase_order_id").groupBy("product_id", "day").agg(F.sum(units).alias("delivered"))
+
+
+def project_stock(opening: DataFrame, demand: DataFrame, deliveries: DataFrame, as_of: dt.datetime, days: int = 30) -> DataFrame:
+    """Stock of each product over the coming days, and the first day that demand is not met.
+
+    ``opening`` has (product_id, opening_stock, usual_demand); ``demand``
+    (product_id, day, demand) replaces the usual demand of a day. Deliveries arrive before a
+    day's sales, and unmet demand is not made up for later. Stock with a floor
+    at zero needs no loop: what was unmet up to a day is how far the running
+    balance has ever been below zero.
+    """
+    calendar = opening.select("*", F.explode(F.sequence(F.lit(as_of.date()), F.lit(as_of.date() + dt.timedelta(days=days - 1)))).alias("day"))
+    keys = ["product_id", "day"]
+    moves = calendar.join(demand, keys, "left").join(deliveries, keys, "left").select(
+        *keys, "opening_stock", F.coalesce("delivered", F.lit(0).cast("long")).alias("delivered"),
+        F.greatest(F.coalesce("demand", "usual_demand"), F.lit(0.0)).alias("demand"))
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    steps = (moves.withColumn("_balance", F.col("opening_stock") + F.sum(F.col("delivered") - F.col("demand")).over(so_far))
+             .withColumn("_unmet", F.greatest(F.lit(0.0), -F.min("_balance").over(so_far)))
+             .withColumn("_new", F.col("_unmet") - F.coalesce(F.lag("_unmet").over(so_far), F.lit(0.0))))
+    tiny = lambda x: F.when(x < 1e-6, F.lit(0.0)).otherwise(x)
+    return steps.groupBy("product_id").agg(
+        F.max("opening_stock").alias("opening_stock"), F.sum("delivered").alias("incoming"), F.sum("demand").alias("total_demand"),
+        tiny(F.max("_unmet")).alias("unmet_demand"), F.min(F.when(F.col("_new") >= 1e-6, F.col("day"))).alias("stockout_date"),
+        tiny(F.max_by("_balance", "day") + F.max("_unmet")).alias("closing_stock"))
+
+
 def receive(orders: DataFrame, items: DataFrame, inventory: DataFrame, receipts: DataFrame,
             as_of: dt.datetime, close_partial: bool = True):
     """Apply goods-in receipts to open orders.

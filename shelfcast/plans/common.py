@@ -12,7 +12,7 @@ from shelfcast.operators import policy as pol
 from shelfcast.operators import series as ser
 from shelfcast.operators.replenishment import on_order
 from shelfcast.sources.tables import Tables
-from shelfcast.sources.validation import clean_sales
+from shelfcast.sources.validation import clean_sales, stored_clean_sales
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -21,7 +21,12 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def clean(t: Tables, settings: Settings = DEFAULT, keep_discount: bool = False,
           since: dt.datetime | None = None) -> DataFrame:
-    """Clean sales before as_of (and on or after ``since``)."""
+    """Clean sales before as_of (and on or after ``since``).
+
+    A store that holds them gives them by month; otherwise the whole raw feed is validated.
+    """
+    if t.version is not None and "clean_sales" in t.version.tables and not keep_discount:
+        return stored_clean_sales(t.version.read("clean_sales"), settings.as_of, since)
     return clean_sales(t.sales_records, t.products, settings.as_of, keep_discount, since)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from shelfcast.config import DEFAULT, Settings
 from shelfcast.operators import catalogue as cat
 from shelfcast.operators import policy as pol
 from shelfcast.operators import replenishment as rep
+from shelfcast.operators.scenarios import stored_blend
 from shelfcast.plans import common
 from shelfcast.plans.loading import VALIDATED_SALES_CTES
-from shelfcast.sources.sinks import write_alerts, write_table
+from shelfcast.session import written
+from shelfcast.sources.store import TableStore
 from shelfcast.sources.tables import MONEY
 
 
@@ -29,17 +33,16 @@ def inventory_policy_run(spark: SparkSession, data_dir: str, out_dir: str | None
                          settings: Settings = DEFAULT) -> DataFrame:
     """Order quantity, safety stock, reorder point and cost per active product.
 
-    With ``out_dir`` the ok policies are upserted over the stored ones into
-    ``out_dir/optimization_parameters`` and the run counts are written to
-    ``out_dir/policy_run_summary``.
+    With ``out_dir`` the ok policies are upserted over the stored ones, and
+    both they (``optimization_parameters``) and the run counts
+    (``policy_run_summary``) are saved in the store there.
     """
     t = common.tables(spark, data_dir)
     result = common.policy(t, settings)
     if out_dir:
-        result = result.persist()
+        result = written(result, "policy-run")
         merged = pol.upsert_policies(t.optimization_parameters, pol.policy_rows(result, settings.as_of, settings))
-        write_table(merged, f"{out_dir}/optimization_parameters")
-        write_table(pol.run_summary(result), f"{out_dir}/policy_run_summary")
+        TableStore(spark, out_dir).save({"optimization_parameters": merged, "policy_run_summary": pol.run_summary(result)})
     return result.select(*pol.POLICY_COLUMNS)
 
 
@@ -105,20 +108,27 @@ def reorder_recommendations(spark: SparkSession, data_dir: str, settings: Settin
     return rep.recommendations(_candidates(t, t.optimization_parameters, settings), settings.as_of)
 
 
-def _place_orders(spark, t, policies, out_dir, settings):
-    """Plan one order per supplier from candidates and persist the new state."""
+def _alerts(store: TableStore, alerts: DataFrame) -> DataFrame:
+    """New alerts in the layout of ``alert_logs``, with those already stored for their type and day."""
+    batch = F.concat_ws("-", F.regexp_replace("alert_type", "[^A-Za-z0-9_]", "_"), F.date_format("created_at", "yyyyMMdd"))
+    return store.with_stored("alert_logs", alerts.withColumn("alert_batch", batch), ["alert_key"], "alert_batch")
+
+
+def _place_orders(spark, t, policies, out_dir, settings, also=None):
+    """Plan one order per supplier from candidates and save the new state in one step, with the tables in ``also``."""
     done = rep.already_ordered(t.purchase_orders, t.purchase_order_items, settings.as_of)
     cands = _candidates(t, policies, settings).join(done, "product_id", "left_anti")
     lines = rep.plan_orders(cands, t.suppliers, t.purchase_orders, settings.as_of, settings)
     if out_dir:
-        lines = lines.persist()
-        new_orders = t.purchase_orders.unionByName(rep.new_order_rows(lines))
-        new_items = t.purchase_order_items.unionByName(rep.new_item_rows(lines))
-        write_table(new_orders, f"{out_dir}/purchase_orders")
-        write_table(new_items, f"{out_dir}/purchase_order_items")
-        write_alerts(rep.reorder_alerts(lines, settings.as_of), f"{out_dir}/alert_logs")
-        outbox = rep.order_outbox(rep.new_order_rows(lines), rep.new_item_rows(lines), t.products, t.suppliers)
-        write_table(outbox, f"{out_dir}/order_outbox")
+        store = TableStore(spark, out_dir)
+        lines = written(lines, "order-lines")  # all tables come from the same lines
+        orders, items = rep.new_order_rows(lines), rep.new_item_rows(lines)
+        store.save({**(also or {}),
+                    "purchase_orders": t.purchase_orders.unionByName(orders),
+                    "purchase_order_items": t.purchase_order_items.unionByName(items),
+                    "alert_logs": _alerts(store, rep.reorder_alerts(lines, settings.as_of)),
+                    "order_outbox": rep.order_outbox(orders, items, t.products, t.suppliers)},
+                   by={"alert_logs": "alert_batch"})
     return lines
 
 
@@ -137,31 +147,35 @@ def automatic_reorder_run(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def daily_replenishment_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               settings: Settings = DEFAULT) -> DataFrame:
-    """Recompute policies from current sales, then decide reorders on them."""
+    """Recompute policies from current sales, then decide reorders on them, most urgent first.
+
+    With ``out_dir`` the merged policies, the new orders with their lines,
+    alerts and supplier payloads are saved there in one step. A rerun for the
+    same day on that store orders nothing new.
+    """
     t = common.tables(spark, data_dir)
     fresh = pol.policy_rows(common.policy(t, settings), settings.as_of, settings)
     merged = pol.upsert_policies(t.optimization_parameters, fresh)
     if out_dir:
-        merged = write_and_read(spark, merged, f"{out_dir}/optimization_parameters")
-        _place_orders(spark, t, merged, out_dir, settings)
-    return _candidates(t, merged, settings).select(*rep.CANDIDATE_COLUMNS)
-
-
-def write_and_read(spark, df, path):
-    write_table(df, path)
-    return spark.read.parquet(path)
+        merged = written(merged, "policies")
+        _place_orders(spark, t, merged, out_dir, settings, {"optimization_parameters": merged})
+    return (_candidates(t, merged, settings).select(*rep.CANDIDATE_COLUMNS)
+            .orderBy(F.col("urgency").desc(), F.col("product_id").asc()))
 
 
 def receive_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             settings: Settings = DEFAULT) -> DataFrame:
-    """Apply goods-in receipts to open orders; per-product stock changes."""
+    """Apply goods-in receipts to open orders; per-product stock changes.
+
+    With ``out_dir`` the new orders, lines and inventory are saved there in one
+    step; receipts applied once change nothing when they come again.
+    """
     t = common.tables(spark, data_dir)
     changes, orders, items, inventory = rep.receive(t.purchase_orders, t.purchase_order_items,
                                                     t.inventory_levels, t.order_receipts, settings.as_of)
     if out_dir:
-        write_table(orders, f"{out_dir}/purchase_orders")
-        write_table(items, f"{out_dir}/purchase_order_items")
-        write_table(inventory, f"{out_dir}/inventory_levels")
+        TableStore(spark, out_dir).save({"purchase_orders": orders, "purchase_order_items": items,
+                                         "inventory_levels": inventory})
     return changes
 
 
@@ -170,7 +184,7 @@ def apply_supplier_acks(spark: SparkSession, data_dir: str, out_dir: str | None
     t = common.tables(spark, data_dir)
     changes, orders = rep.apply_acks(t.purchase_orders, t.supplier_acks)
     if out_dir:
-        write_table(orders, f"{out_dir}/purchase_orders")
+        TableStore(spark, out_dir).save({"purchase_orders": orders})
     return changes
 
 
@@ -188,10 +202,47 @@ def overdue_order_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     t = common.tables(spark, data_dir)
     overdue = rep.overdue_orders(t.purchase_orders, t.suppliers, settings.as_of)
     if out_dir:
-        write_alerts(rep.delay_alerts(overdue, existing_alerts, settings.as_of), f"{out_dir}/alert_logs")
+        store = TableStore(spark, out_dir)
+        store.save({"alert_logs": _alerts(store, rep.delay_alerts(overdue, existing_alerts, settings.as_of))},
+                   by={"alert_logs": "alert_batch"})
     return overdue.orderBy(F.col("days_overdue").desc(), F.col("purchase_order_id").asc())
 
 
+def stock_projection(spark: SparkSession, data_dir: str, days: int = 30, settings: Settings = DEFAULT) -> DataFrame:
+    """Each active product's stock over the coming days from forecasts and expected deliveries, with its first stock-out."""
+    t = common.tables(spark, data_dir)
+    first, end = (F.lit(settings.as_of + dt.timedelta(days=d)).cast("timestamp_ntz") for d in (0, days))
+    coming = t.forecast_results.filter((F.col("forecast_date") >= first) & (F.col("forecast_date") < end))
+    demand = stored_blend(coming, settings).select("product_id", F.col("forecast_date").alias("day"), F.col("_stored").alias("demand"))
+    usual = common.demand_stats(t, settings.with_(include_zero_days=True)).select("product_id", F.col("mu").alias("usual_demand"))
+    opening = (common.active_products(t).select("product_id")
+               .join(t.inventory_levels.select("product_id", F.greatest(rep.current_stock(), F.lit(0).cast("long")).alias("opening_stock")), "product_id")
+               .join(usual, "product_id"))
+    deliveries = rep.expected_deliveries(t.purchase_orders, t.purchase_order_items, settings.as_of)
+    return rep.project_stock(opening, demand, deliveries, settings.as_of, days)
+
+
+def reorder_after_delivery(spark: SparkSession, store_dir: str, receipts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Book ``receipts`` into a store and check again the products that today's automatic orders hold.
+
+    Orders, lines and inventory come from the store and go back to it; a
+    repeat with the same receipts changes nothing.
+    """
+    t = common.tables(spark, store_dir)
+    today = t.purchase_orders.filter((F.col("created_by") == rep.AUTO_CREATOR)
+                                     & (F.to_date("order_date") == F.lit(settings.as_of_date))).select("purchase_order_id")
+    ordered = t.purchase_order_items.join(today, "purchase_order_id", "left_semi").groupBy("product_id").agg(
+        F.sum("quantity_ordered").alias("ordered_quantity"))
+    _, orders, items, inventory = rep.receive(t.purchase_orders, t.purchase_order_items, t.inventory_levels, receipts,
+                                              settings.as_of)
+    TableStore(spark, store_dir).save({"purchase_orders": orders, "purchase_order_items": items, "inventory_levels": inventory})
+    stock = common.tables(spark, store_dir).inventory_levels.select("product_id", rep.current_stock().alias("stock_after"))
+    again = reorder_check(spark, store_dir, settings).select("product_id", "order_quantity")
+    return (ordered.join(stock, "product_id", "left").join(again, "product_id", "left")
+            .select("product_id", "ordered_quantity", "stock_after", F.col("order_quantity").isNotNull().alias("still_needed"),
+                    F.coalesce("order_quantity", F.lit(0).cast("long")).alias("next_quantity")))
+
+
 def low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active products strictly below their stored safety stock."""
     t = common.tables(spark, data_dir)

@@ -9,7 +9,7 @@ from shelfcast.config import DEFAULT, Settings
 from shelfcast.operators import seasonal as se
 from shelfcast.plans import common
 from shelfcast.plans.loading import VALIDATED_SALES_CTES
-from shelfcast.sources.sinks import write_table
+from shelfcast.sources.store import TableStore
 
 
 def seasonal_decomposition_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -18,8 +18,8 @@ def seasonal_decomposition_run(spark: SparkSession, data_dir: str, out_dir: str
     daily = common.daily(common.tables(spark, data_dir), settings).select("product_id", "ds", "quantity")
     parts = se.decompose(daily)
     if out_dir:
-        write_table(parts.drop("i"), f"{out_dir}/seasonal_decomposition")
-        write_table(se.decomposition_status(daily), f"{out_dir}/decomposition_status")
+        TableStore(spark, out_dir).save({"seasonal_decomposition": parts.drop("i"),
+                                         "decomposition_status": se.decomposition_status(daily)})
     return parts.drop("i")
 
 
@@ -55,7 +55,7 @@ def event_impact_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     impacts = _impacts(t, settings)
     if out_dir:
         impacts = impacts.persist()
-        write_table(se.event_summary(t.calendar_events, impacts), f"{out_dir}/event_impacts")
+        TableStore(spark, out_dir).save({"event_impacts": se.event_summary(t.calendar_events, impacts)})
     return impacts
 
 

@@ -7,7 +7,7 @@ cluster it is set by the deployment and must be a shared file system path.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +50,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     import uuid
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint root and read back.
+
+    What builds on it starts from files that survive a lost executor, and never sees two
+    versions of rows that would differ if they were worked out again.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

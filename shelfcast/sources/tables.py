@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfcast.sources.store import TableStore
+
 MONEY = T.DecimalType(18, 2)
 TS = T.TimestampNTZType()
 
@@ -96,17 +98,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def new_store(spark: SparkSession, path: str, data_dir: str) -> str:
+    """Start a store at ``path`` from the tables of a folder or another store, which stay where they are; returns ``path``."""
+    store, other = TableStore(spark, path), TableStore(spark, data_dir).current()
+    if other is None:
+        store.adopt({name: (table_path(data_dir, name), schema) for name, schema in SCHEMAS.items()})
+    else:
+        store.branch(other)
+    return path
+
+
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).products``."""
+    """Lazy access to the tables of one folder or store: ``Tables(spark, d).products``.
+
+    All tables of a store come from the version that was current when this object was made.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.version = TableStore(spark, data_dir).current()
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
+            self._cache[name] = (read_table(self.spark, self.data_dir, name) if self.version is None
+                                 else self.version.read(name).select(*SCHEMAS[name].names))
         return self._cache[name]

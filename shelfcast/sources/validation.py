@@ -71,6 +71,19 @@ def validate_sales(sales: DataFrame, products: DataFrame, as_of: dt.datetime,
     return df.select(*cols, sale_status(as_of, F.col("_known").isNotNull()).alias("status"))
 
 
+def with_sale_month(sales: DataFrame) -> DataFrame:
+    """Add ``sale_month`` (yyyy-MM), by which stored sales are divided."""
+    return sales.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+
+
+def stored_clean_sales(clean: DataFrame, as_of: dt.datetime, since: dt.datetime | None = None) -> DataFrame:
+    """Sales dated in [since, as_of) of a stored clean table; only the folders of their months are read."""
+    df = clean.filter((F.col("sale_month") <= f"{as_of:%Y-%m}") & (F.col("sale_date") < F.lit(as_of).cast("timestamp_ntz")))
+    if since is not None:
+        df = df.filter((F.col("sale_month") >= f"{since:%Y-%m}") & (F.col("sale_date") >= F.lit(since).cast("timestamp_ntz")))
+    return df.drop("sale_month")
+
+
 def clean_sales(sales: DataFrame, products: DataFrame, as_of: dt.datetime,
                 keep_discount: bool = False, since: dt.datetime | None = None) -> DataFrame:
     """Validated sales with status ok, without the status column.

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from shelfcast.plans import loading
+from shelfcast.sources.store import TableStore
 from shelfcast.sources.files import PRODUCT_FIELDS, read_files, text_options
 
 ODD = ["007", " Café, \"Große\" ", "tab\there", "two\nlines", "win\r\ndows", "back\\slash\\", '"', "#x", None]
@@ -30,5 +31,5 @@ def test_misfits_are_set_apart(spark, workdir):
     assert [tuple(r) for r in got] == [
         ("csv", 5, dt.date(2024, 12, 1), None, Decimal("9.99"), " Retail", "malformed"),
         ("csv", 6, dt.date(2024, 12, 2), -1, None, None, "ok")]
-    assert spark.read.parquet(f"{workdir}/out/import_quarantine").count() == 1
-    assert spark.read.parquet(f"{workdir}/out/imported_sales").count() == 1
+    stored = TableStore(spark, f"{workdir}/out")
+    assert stored.read("import_quarantine").count() == stored.read("imported_sales").count() == 1
