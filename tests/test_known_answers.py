@@ -7,11 +7,12 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import Settings
-from shelfcast.functions.stats import normal_ppf, pooled_ttest
+from shelfcast.functions.stats import normal_ppf, pooled_ttest, student_t_two_sided_p
 from shelfcast.operators import features as fe
 from shelfcast.operators import policy as pol
 from shelfcast.operators import profiling as pr
@@ -145,6 +146,20 @@ def test_two_sample_ttest(spark):
     assert math.isclose(r["p"], 0.021312, abs_tol=1e-6) and r["s"]
 
 
+def test_t_distribution_at_any_degrees_of_freedom(spark):
+    def integrated(t, dof):
+        """1 less the density's integral from -t to t."""
+        x, w = np.polynomial.legendre.leggauss(200)
+        scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
+        return 1 - t * scale * float((w * np.exp(-(dof + 1) / 2 * np.log1p((t * x) ** 2 / dof))).sum())
+    cases = [(t, dof) for t in (0.01, 0.7, 1.72, 1.74, 2.5, 5.0) for dof in (1, 2, 9, 300, 3999, 4001, 100_000)]
+    rows = spark.createDataFrame([(t, float(dof)) for t, dof in cases], "t double, dof double").select(
+        "t", "dof", student_t_two_sided_p("t", "dof").alias("p")).collect()
+    for r in rows:
+        assert math.isclose(r.p, integrated(r.t, r.dof), abs_tol=1e-9), r
+    assert spark.range(1).select(student_t_two_sided_p(F.lit(0.0), F.lit(5)), student_t_two_sided_p(F.lit(2.0), F.lit(0))).first()[:] == (1.0, None)
+
+
 def test_promotion_and_price_change(spark):
     base = spark.createDataFrame([(1, 7, dt.date(2024, 11, 1), 100.0)],
                                  "scenario_id long, product_id long, forecast_date date, baseline_sales double")

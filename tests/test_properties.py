@@ -30,15 +30,16 @@ def greedy(items, budget):
 
 def test_budget_walk_equals_sequential_greedy(spark):
     rnd = random.Random(7)
-    items = [(i, float(rnd.randint(1, 20)), float(rnd.randint(1, 500))) for i in range(1, 400)]
-    items.append((999, 5.0, 0.0))          # a free item
-    items.append((1000, 5.0, 5.0e6))       # never fits
+    items = [(i, float(rnd.randint(1, 20)), float(rnd.randint(1, 500))) for i in range(1, 4000)]
+    items.append((9999, 5.0, 0.0))          # a free item
+    items.append((10000, 5.0, 5.0e6))       # never fits
     df = spark.createDataFrame([(p, m, 1, c) for p, m, c in items],
                                "product_id long, margin double, order_quantity long, order_cost double")
     expected = greedy(items, 20_000.0)
-    for tail in (10, 100_000):             # iterative rounds, and the direct tail walk
+    assert sum(not taken for taken, _ in expected.values()) > 3000
+    for rows in (300, 10_000):             # many blocks, and one
         got = {r["product_id"]: (r["selected"], r["spent_after"])
-               for r in pol.allocate_budget(df, 20_000.0, tail_rows=tail).collect()}
+               for r in pol.allocate_budget(df, 20_000.0, block_rows=rows).collect()}
         assert set(got) == set(expected)
         for pid, (sel, spent) in expected.items():
             assert got[pid][0] == sel and math.isclose(got[pid][1], spent), pid
@@ -116,7 +117,7 @@ def classical_multiplicative(x, p):
     idx = np.arange(front, front + p)
     k, c = np.polyfit(idx, t[idx], 1)
     t[:front] = k * np.arange(front) + c
-    idx = np.arange(back - p + 1, back + 1)
+    idx = np.arange(max(front, back - p), back)  # the last defined value is left out
     k, c = np.polyfit(idx, t[idx], 1)
     t[back + 1:] = k * np.arange(back + 1, n) + c
     ratio = x / t
