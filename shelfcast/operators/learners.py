@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 EPOCH = "1970-01-01"
 MODEL_SCHEMA_ADDITIVE = ("product_id long, n long, first_day int, span double, last_ds date, "
                          "changepoints array<double>, coef array<double>, resid_sd double, "
-                         "weekly_order int, yearly_order int")
+                         "cycles array<struct<period:double,order:int>>")
+WEEK_AND_YEAR = ((7.0, 3), (365.25, 10))
+"""Length in days of each seasonal cycle, and the number of its sine and cosine pairs."""
 MODEL_SCHEMA_SEQUENCE = ("product_id long, n long, lookback int, lo double, hi double, last_ds date, "
                          "coef array<double>, last_window array<double>, tail_sd double")
 
@@ -34,10 +36,9 @@ def _day_number(ds: Column) -> Column:
 
 
 def fit_additive(series: DataFrame, min_rows: int = 30, n_changepoints: int = 25,
-                 changepoint_range: float = 0.8, weekly_order: int = 3, yearly_order: int = 10,
+                 changepoint_range: float = 0.8, cycles: tuple[tuple[float, int], ...] = WEEK_AND_YEAR,
                  changepoint_penalty: float = 10.0, seasonal_penalty: float = 0.1) -> DataFrame:
     """One model row per series with at least ``min_rows`` rows."""
-    wo, yo = weekly_order, yearly_order
 
     def fit(pdf):
         import numpy as np
@@ -52,11 +53,11 @@ def fit_additive(series: DataFrame, min_rows: int = 30, n_changepoints: int = 25
         cps = np.quantile(t[: max(int(np.floor(n * changepoint_range)), 1)], np.linspace(0, 1, k + 2)[1:-1]) \
             if k > 0 else np.array([])
         cols = [np.ones(n), t] + [np.maximum(t - c, 0.0) for c in cps]
-        for order, period in ((wo, 7.0), (yo, 365.25)):
+        for period, order in cycles:
             for j in range(1, order + 1):
                 cols += [np.sin(2 * math.pi * j * day / period), np.cos(2 * math.pi * j * day / period)]
         X = np.column_stack(cols)
-        pen = np.array([0.0, 0.0] + [changepoint_penalty] * len(cps) + [seasonal_penalty] * (2 * (wo + yo)))
+        pen = np.array([0.0, 0.0] + [changepoint_penalty] * len(cps) + [seasonal_penalty] * (2 * sum(order for _, order in cycles)))
         scale = max(float(np.std(y)), 1e-9)
         beta = np.linalg.solve(X.T @ X + np.diag(pen) * n / 100.0, X.T @ (y / scale)) * scale
         resid = y - X @ beta
@@ -64,7 +65,7 @@ def fit_additive(series: DataFrame, min_rows: int = 30, n_changepoints: int = 25
             "product_id": int(pdf["product_id"].iloc[0]), "n": n, "first_day": int(first), "span": float(span),
             "last_ds": pdf["ds"].iloc[-1], "changepoints": [float(c) for c in cps],
             "coef": [float(b) for b in beta], "resid_sd": float(np.std(resid)),
-            "weekly_order": wo, "yearly_order": yo}])
+            "cycles": [{"period": float(period), "order": order} for period, order in cycles]}])
 
     counted = series.select("product_id", "ds", "quantity", _day_number(F.col("ds")).alias("day")).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
@@ -78,13 +79,11 @@ def additive_design(day: Column, models_prefix: str = "") -> Column:
     trend = F.array(F.lit(1.0), t)
     hinge = F.transform("changepoints", lambda c: F.greatest(t - c, F.lit(0.0)))
 
-    def fourier(order_col: str, period: float) -> Column:
-        js = F.sequence(F.lit(1), F.greatest(F.col(order_col), F.lit(1)))
-        pairs = F.transform(js, lambda j: F.array(F.sin(F.lit(2 * math.pi) * j * day / F.lit(period)),
-                                                  F.cos(F.lit(2 * math.pi) * j * day / F.lit(period))))
-        return F.when(F.col(order_col) > 0, F.flatten(pairs)).otherwise(F.array().cast("array<double>"))
+    def fourier(cycle: Column) -> Column:
+        angle = lambda j: F.lit(2 * math.pi) * j * day / cycle["period"]
+        return F.flatten(F.transform(F.sequence(F.lit(1), cycle["order"]), lambda j: F.array(F.sin(angle(j)), F.cos(angle(j)))))
 
-    return F.concat(trend, hinge, fourier("weekly_order", 7.0), fourier("yearly_order", 365.25))
+    return F.concat(trend, hinge, F.flatten(F.transform("cycles", fourier)))
 
 
 def dot(a: Column, b: Column) -> Column:
