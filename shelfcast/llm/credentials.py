@@ -65,7 +65,7 @@ def linked_parts(docs: DataFrame, scope: int = 200) -> DataFrame:
 
     An identifier (login, access key) or endpoint and a secret belong together
     if they start within ``scope`` characters and do not overlap. A piece of an
-    address's path is no secret to any address, so plain links stay; a secret
+    address's path is no secret at all, so plain links stay; a secret
     that an address carries to log in completes it. The interval join pairs
     parts by stretches of that length, each of which has room for few only.
     """
@@ -86,7 +86,7 @@ def linked_parts(docs: DataFrame, scope: int = 200) -> DataFrame:
     apart = (F.col("secret.end") <= F.col("other.start")) | (F.col("other.end") <= F.col("secret.start"))
     pairs = one.join(other, ["text_key", "stretch"]).where(
         (F.abs(F.col("secret.start") - F.col("other.start")) <= scope)
-        & F.when(F.col("other.kind") == "endpoint", ~F.col("in_path")).otherwise(apart))
+        & ~F.col("in_path") & ((F.col("other.kind") == "endpoint") | apart))
     return (pairs.select("text_key", F.explode(F.array("secret", "other")).alias("part"))
             .where(F.col("part.rank") >= len(KINDS)).distinct()
             .groupBy("text_key").agg(F.collect_list("part").alias("linked")))

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import content_key, sized_join, stored
+from shelfcast.llm.common import content_key, packed, sized_join, stored, unpacked
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -27,6 +27,11 @@ UNITS = frozenset("mm cm m km g kg mg t l ml s ms min h hour hours minute minute
                   "year years meter meters metre metres mile miles inch inches foot feet gram grams kilogram kilograms "
                   "pound pounds ounce ounces liter liters litre litres dollar dollars euro euros cent cents percent".split())
 
+RARE_BITS = 20.0
+"""A short item proves a leak only if less than one text in 2**20 would hold all its words by chance."""
+_WORD = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}]|"
+         r"[\p{L}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsMyanmar}\p{IsKhmer}]]+|\p{N}+")
+
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:|\n]")
 _UNSPACED = re.compile("[\u0e01-\u0e4e\u0e81-\u0ece\u1000-\u103f\u1050-\u108f\u1780-\u17d3\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
                        "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
@@ -244,8 +249,38 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                       "inner").select("doc_id", "item_id", "share")
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
+def telling_items(docs: DataFrame, items: DataFrame, bits: float = RARE_BITS) -> DataFrame:
+    """Ids of those short ``items`` (item_id, text) whose words are rare enough in ``docs`` to tell a leak from chance.
+
+    A word tells as many bits as the share of texts without it suggests; an
+    item must reach ``bits`` with all its words, so "Yes" never does.
+    """
+    words = stored(items.select("item_id", F.explode(_words(F.col("text"))).alias("word")), "short-item-words")
+    texts = docs.where(F.col("text").isNotNull())
+    held = texts.select(F.explode(_words(F.col("text"))).alias("word"))
+    frequency = sized_join(held, words.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("texts"))
+    told = F.log2((F.lit(texts.count()) + 1) / (F.coalesce("texts", F.lit(0)) + 1))
+    return words.join(frequency, "word", "left").groupBy("item_id").agg(F.sum(told).alias("bits")).where(F.col("bits") >= bits).select("item_id")
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    found = stored(leaked_items(docs, benchmark).select(F.col("text_key").alias("_leaked")).distinct(), "leaked-texts")
-    keyed = docs.withColumn("_leaked", content_key(F.col("text")))
-    return sized_join(keyed, found, "_leaked", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The documents that hold no benchmark item, with all their columns.
+
+    An item of fewer than ``WORDS`` words costs a document its place only if those
+    words are rare in ``docs``; ``leaks`` reports the other hits too. Documents with null
+    or empty texts stay, and so do repeated rows; texts of any length are searched
+    whole; an empty table on either side removes nothing.
+    """
+    found = stored(leaked_items(docs, benchmark).select("text_key", "item_id"), "leaked-texts")
+    short = benchmark.where(F.size(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))) < WORDS).select("item_id", "text")
+    hit = stored(short.join(found.select("item_id").distinct(), "item_id", "left_semi"), "short-items")
+    if hit.limit(1).count():
+        chance = hit.select("item_id").join(telling_items(docs, hit), "item_id", "left_anti")
+        found = found.join(chance, "item_id", "left_anti")
+    found = stored(found.select("text_key").distinct(), "leaked-keys")
+    keyed = docs.select(packed(docs), content_key(F.col("text")).alias("text_key"))
+    return sized_join(keyed, found, "text_key", "left_anti").select(*unpacked(docs))

@@ -180,3 +180,15 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     texts = ["问题:中国的首都是哪里?北京。", "中国的河流很长。", "Tell me: who wrote Faust? Goethe.", "Who wrote Hamlet?",
              "ถาม เมืองหลวงของไทยคืออะไร ตอบ"]
     assert _leaks(spark, texts, items) == [(0, 0), (2, 1), (4, 2)]
+
+
+def test_common_short_items_cost_no_document(spark):
+    # made up: "Yes" is an answer in the benchmark and a word like any other elsewhere
+    filler = [f"We sell garden chairs, number {i}, and who asks wrote us" for i in range(3000)]
+    texts = ["Yes we sell garden chairs.", "Tell me: who wrote Faust, Goethe?", *filler]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("text_key", F.lit("mine"))
+    items = spark.createDataFrame([(0, "Yes"), (1, "Faust, Goethe"), (2, "garden chairs")], "item_id long, text string")
+    kept = decontamination.without_leaks(docs, items)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {1}
+    assert {r.text_key for r in kept.collect()} == {"mine"}
+    assert decontamination.leaks(docs, items).where("doc_id = 0").count() == 2
