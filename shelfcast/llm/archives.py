@@ -69,19 +69,23 @@ def arc_records(data: bytes) -> Iterator[tuple]:
 
 
 def warc_records(data: bytes) -> Iterator[tuple]:
-    """Records of one WARC file as rows of ``WARC_SCHEMA``; a payload that belies its digest is an error."""
+    """Records of one WARC file, of any type, as rows of ``WARC_SCHEMA``; a payload that belies its digest is an error.
+
+    Size and digest of the payload are worked out where the record does not give them.
+    """
     at = 0
     while at < len(data):
         head_end = data.index(b"\r\n\r\n", at)
         lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")
-        head = {k.lower(): v for k, v in (line.split(": ", 1) for line in lines[1:])}
+        head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
         length = int(head["content-length"])
         header, payload = _split_http(data[head_end + 4:head_end + 4 + length])
-        digest = head["warc-payload-digest"].removeprefix("sha1:")
-        if head["warc-type"] != "revisit" and _digest(payload) != digest:
+        kind, given = head["warc-type"], head.get("warc-payload-digest", "")
+        digest = given.removeprefix("sha1:") if given.startswith("sha1:") else _digest(payload)
+        if kind in ("response", "resource") and "warc-truncated" not in head and _digest(payload) != digest:
             raise ValueError(f"payload of {head['warc-record-id']} does not match its digest")
-        yield (head["warc-record-id"], head["warc-type"], head.get("warc-target-uri"), head["warc-date"],
-               head.get("warc-refers-to"), header, payload, int(head["warc-payload-length"]), digest)
+        yield (head["warc-record-id"], kind, head.get("warc-target-uri"), head["warc-date"],
+               head.get("warc-refers-to"), header, payload, int(head.get("warc-payload-length", len(payload))), digest)
         at = head_end + 4 + length + 4
 
 
@@ -111,7 +115,7 @@ def _parsing(parse: Callable[[bytes], Iterator[tuple]], schema: pa.Schema, paylo
 def _read(spark: SparkSession, path: str, parse, schema: str, payloads: bool) -> DataFrame:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+    files = spark.read.format("binaryFile").load(path).select("content")
     arrow = to_arrow_schema(_parse_datatype_string(schema))
     return files.mapInArrow(_parsing(parse, arrow, payloads), schema)
 
@@ -126,6 +130,14 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     return _read(spark, path, warc_records, WARC_SCHEMA, payloads)
 
 
+def with_referred(records: DataFrame, name: str) -> DataFrame:
+    """Add ``refers_to``: the column ``name`` of the record that each revisit refers to, else null."""
+    asked = records.where(F.col("refers_to_id").isNotNull()).select(F.col("refers_to_id").alias("record_id")).distinct()
+    first = stored(records.select("record_id", F.col(name).alias("refers_to")).join(asked, "record_id", "left_semi")
+                   .select(F.col("record_id").alias("refers_to_id"), "refers_to"), "referred-records")
+    return sized_join(records, first, "refers_to_id", "left")
+
+
 def _record_id(order: Column) -> Column:
     key = F.md5(F.concat_ws(" ", "url", "date", "payload_digest", order.cast("string")))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(key, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))

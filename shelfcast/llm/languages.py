@@ -7,7 +7,6 @@ distribution over the languages; the mean over all letters is the document's.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,13 +20,14 @@ SAMPLE = 1_500
 STRETCH = 160
 """Characters taken of each of them, from anywhere in the text."""
 WIDTH = 64
-"""Positions that the network reads before it starts anew."""
+"""Positions labelled in one reading."""
+CONTEXT = 16
+"""Positions read before and after them, so that none is labelled without its surroundings."""
 BLOCK = 2_048
 """Windows read side by side."""
-HIDDEN = 6
+HIDDEN = 8
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # bytes that can be part of a letter: A-Z, a-z and everything beyond ASCII
 _IS_LETTER = np.array([65 <= (b & ~32) <= 90 or b >= 128 for b in range(256)])
 
@@ -170,6 +170,13 @@ def _windows(data: bytes, width: int) -> np.ndarray:
     return np.pad(codes, (0, -len(codes) % width)).reshape(-1, width)
 
 
+def _readings(data: bytes) -> np.ndarray:
+    """Stretches of ``WIDTH`` positions with ``CONTEXT`` more on both sides, zeros beyond the text."""
+    codes = np.frombuffer(data, "u1")
+    codes = np.pad(codes, (CONTEXT, CONTEXT + -len(codes) % WIDTH))
+    return np.lib.stride_tricks.sliding_window_view(codes, WIDTH + 2 * CONTEXT)[::WIDTH]
+
+
 def train(samples: list[tuple[str, str]], rounds: int = 400, batch: int = 192, width: int = 32,
           rate: float = 0.02, seed: int = 7) -> Network:
     """Fit the network to (text, language) pairs; each batch holds all languages alike."""
@@ -193,14 +200,15 @@ def train(samples: list[tuple[str, str]], rounds: int = 400, batch: int = 192, w
 
 def identify(net: Network, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and its probability for whole texts; ``und`` and 0 for texts without a letter."""
-    known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+    known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
     pooled = np.zeros((len(texts), len(net.languages)))
-    cuts = [_windows(texts[i].encode("utf-8", "replace"), WIDTH) for i in known]
+    cuts = [_readings(texts[i].encode("utf-8", "replace")) for i in known]
     owner = np.repeat(known, [len(c) for c in cuts]) if cuts else np.empty(0, int)
-    codes = np.concatenate(cuts) if cuts else np.empty((0, WIDTH), "u1")
+    codes = np.concatenate(cuts) if cuts else np.empty((0, WIDTH + 2 * CONTEXT), "u1")
     for at in range(0, len(codes), BLOCK):
         steps = np.ascontiguousarray(codes[at:at + BLOCK].T)
-        shares = np.einsum("tln,tn->ln", position_shares(net, steps), _IS_LETTER[steps].astype("f4"))
+        inner = slice(CONTEXT, CONTEXT + WIDTH)
+        shares = np.einsum("tln,tn->ln", position_shares(net, steps)[inner], _IS_LETTER[steps[inner]].astype("f4"))
         for language, share in enumerate(shares):
             pooled[:, language] += np.bincount(owner[at:at + BLOCK], share, len(texts))
     total = pooled.sum(axis=1)

@@ -7,6 +7,7 @@ of them weight zero, and the rest become one Spark expression.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -81,7 +82,7 @@ class RuleSet:
 
 
 def learn(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> RuleSet:
-    """Rules from (text, label) rows with label 0 or 1; without both labels, the score is their share."""
+    """Rules from (text, label) rows with label 0 or 1; where none tells them apart, the score is the share of label 1."""
     rows = stored(labelled.select(F.array(*statistics(F.col("text")).values()).alias("values"),
                                   F.col("label").cast("double").alias("label")), "quality-sample")
     count, ones = rows.agg(F.count("*"), F.sum("label")).first()
@@ -91,7 +92,7 @@ def learn(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float =
         rows.select(array_to_vector("values").alias("features"), "label"))
     rules = _rules(grown)
     if not rules:
-        raise ValueError("no statistic tells the two labels apart")
+        return RuleSet(math.log(ones / (count - ones)), ())
     values = {name: F.col("values")[i] for i, name in enumerate(statistics(F.lit("")))}
     held = stored(rows.select(array_to_vector(F.array(*(_holds(r, values) for r in rules))).alias("features"), "label"),
                   "quality-rules")

@@ -11,7 +11,7 @@ from shelfcast.llm import (credentials, decontamination, fill_in_middle, languag
                            personal_data, quality, quality_rules, token_counts, whitening)
 from shelfcast.llm import spans as sp
 from shelfcast.llm.common import stored, table
-from shelfcast.session import scratch_dir
+from shelfcast.session import checkpoint_dir
 
 
 CONTEXT_TOKENS = 4096
@@ -39,9 +39,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size of every document in bytes and tokens, and whether it outgrows the context."""
+    """Size of every document in bytes and tokens, and whether it outgrows the context.
+
+    Counts stay in the session's shared folder, so a later run encodes only texts that are new to it.
+    """
     counted = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"),
-                                        scratch_dir(spark, "token-counts"))
+                                        f"{checkpoint_dir(spark).rstrip('/')}/token-counts")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import decontamination, languages, near_duplicates, packing, quality, token_counts
 from shelfcast.llm.components import components
 
-ODD = [None, "", " \n\t ", "?!", "One", "it's <|endoftext|> <s> don't", "É́cole é ß. ŒUVRE 数字 😀", "word " * 9_000, "same text", "same text"]
+ODD = [None, "", " \n\t ", "?! 3² ½ ①", "One", "it's <|endoftext|> <s> don't", "É́cole é ß. ŒUVRE 数字 😀", "word " * 9_000, "same text", "same text"]
 
 
 @pytest.fixture(scope="module")
@@ -192,3 +192,8 @@ def test_common_short_items_cost_no_document(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {1}
     assert {r.text_key for r in kept.collect()} == {"mine"}
     assert decontamination.leaks(docs, items).where("doc_id = 0").count() == 2
+
+
+def test_labels_without_a_telling_statistic_give_their_share(spark):
+    docs = spark.createDataFrame([(i, "the same words", int(i % 4 > 0)) for i in range(80)], "doc_id long, text string, label int")
+    assert quality.with_quality(docs, quality.learn(docs)).first().score == pytest.approx(0.75)

@@ -61,3 +61,22 @@ def test_both_arc_versions_survive_the_conversion(spark, workdir):
             kept = row if first else ids[row.refers_to_id]
             assert bytes(kept.payload) == body and row.payload_bytes == len(body)
             assert row.payload_digest == archives._digest(body) and bytes(row.http_header) == http
+
+
+def test_archives_of_any_name_with_records_of_any_type(spark, workdir):
+    # made-up archives: one ARC file as crawlers name them, and a WARC file with an ordinary description and a request
+    os.makedirs(f"{workdir}/arc")
+    about = b"1 0 Example\nURL IP-address Archive-date Content-type Archive-length\n"
+    with open(f"{workdir}/arc/crawl-2001.arc", "wb") as f:
+        f.write(b"filedesc://crawl-2001.arc 0.0.0.0 20010203040506 text/plain %d\n" % len(about) + about)
+        f.write(b"\nhttp://a.example/ 192.0.2.1 20010203040506 text/html 5\nhello\n")
+    assert [bytes(r.payload) for r in archives.read_arc(spark, f"{workdir}/arc").collect()] == [b"hello"]
+    os.makedirs(f"{workdir}/warc")
+    with open(f"{workdir}/warc/crawl.warc", "wb") as f:
+        for kind, block in (("warcinfo", b"software: example\r\n"), ("request", b"GET / HTTP/1.1\r\n\r\n"),
+                            ("response", b"HTTP/1.1 200 OK\r\n\r\nhello")):
+            f.write(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nWARC-Date: 2001-02-03T04:05:06Z\r\n"
+                    f"Content-Length:{len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    rows = {r.record_type: r for r in archives.read_warc(spark, f"{workdir}/warc").collect()}
+    assert set(rows) == {"warcinfo", "request", "response"} and bytes(rows["response"].payload) == b"hello"
+    assert rows["response"].payload_digest == archives._digest(b"hello") and rows["response"].payload_bytes == 5
