@@ -57,12 +57,15 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*(sp.labelled(found[k], k, i) for i, k in enumerate(KINDS))))
 
 
-def _nearby_words(text: Column, match: Column, reach: int) -> Column:
-    """Whole words of four letters or more within ``reach`` characters of a match."""
-    first = F.greatest(match["start"] - reach, F.lit(0))
-    before = F.regexp_replace(F.substring(text, first + 1, match["start"] - first), r"^\p{L}+", "")
-    after = F.regexp_replace(F.substring(text, match["end"] + 1, F.lit(reach)), r"\p{L}+$", "")
-    return F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), F.lit(WORD), F.lit(0))
+def _contexts(text: Column, found: Column, reach: int) -> Column:
+    """Each match as a digest, with the whole words of four letters or more within ``reach`` characters of it."""
+    def words(piece, match: Column) -> Column:
+        before = F.regexp_replace(piece(F.greatest(match["start"] - reach, F.lit(0)), match["start"]), r"^\p{L}+", "")
+        after = F.regexp_replace(piece(match["end"], match["end"] + reach), r"\p{L}+$", "")
+        return F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), F.lit(WORD), F.lit(0))
+
+    return F.when(F.size(found) > 0, sp.with_pieces(text, lambda piece: F.transform(found, lambda m: F.struct(
+        F.md5(F.lower(m["value"])).alias("entity"), words(piece, m).alias("words")))))
 
 
 def _words(text: Column) -> Column:
@@ -82,10 +85,10 @@ def disclosing_terms(docs: DataFrame, reach: int = 80, min_texts: int = 3, gener
     """
     text = F.col("text")
     found = F.concat(*identifier_matches(text).values())
-    near = (docs.where(text.isNotNull()).withColumn("text_key", content_key(text)).withColumn("match", F.explode(found))
-            .select("text_key", F.md5(F.lower("match.value")).alias("entity"),
-                    _nearby_words(text, F.col("match"), reach).alias("words"))
-            .groupBy("text_key", "entity", "words").agg(F.count("*").alias("copies")))
+    near = (docs.where(text.isNotNull())
+            .select(content_key(text).alias("text_key"), _contexts(text, found, reach).alias("contexts"))
+            .select("text_key", F.explode("contexts").alias("context"))
+            .groupBy("text_key", "context.entity", "context.words").agg(F.count("*").alias("copies")))
     near = stored(near, "identifier-contexts")
     by_text = (near.select("entity", "text_key", "copies", F.explode("words").alias("term"))
                .groupBy("entity", "text_key", "term").agg(F.max("copies").alias("copies")))
@@ -114,7 +117,9 @@ def sanitise(docs: DataFrame, **limits) -> DataFrame:
     treated alike.
     """
     judged = stored(disclosing_terms(docs, **limits).select("term", "action"), "disclosing-terms")
-    words = docs.select(content_key(F.col("text")).alias("text_key"), F.explode(_words(F.col("text"))).alias("term"))
+    # the key is worked out before the words are listed, once for each text
+    words = (docs.select(content_key(F.col("text")).alias("text_key"), _words(F.col("text")).alias("terms"))
+             .select("text_key", F.explode("terms").alias("term")))
     by_text = stored(sized_join(words, judged, "term", "inner").distinct()
                      .groupBy("text_key").agg(F.collect_list(F.struct("action", "term")).alias("terms")),
                      "disclosing-texts")
