@@ -360,7 +360,7 @@ REORDER_CANDIDATES_CTES = OPEN_ORDER_UNITS_CTES + """
            round(100 * (0.6 * CASE WHEN mu * lead > 0 THEN LEAST(GREATEST(1 - cur / (mu * lead), 0), 1) ELSE 0 END
                         + 0.4 * CASE WHEN rop > 0 THEN GREATEST((rop - cur) / CAST(rop AS DOUBLE), 0) ELSE 0 END), 2)
                AS urgency,
-           unit_cost, supplier_lead
+           unit_cost, supplier_lead, mu
     FROM sized
 )
 """
@@ -371,6 +371,15 @@ FROM candidates
 ORDER BY urgency DESC, product_id
 """
 
+REORDER_RECOMMENDATIONS_SQL = REORDER_CANDIDATES_CTES + """
+SELECT product_id, order_quantity AS recommended_quantity, urgency,
+       CASE WHEN urgency >= 75 THEN 'critical' WHEN urgency >= 50 THEN 'high'
+            WHEN urgency >= 25 THEN 'medium' ELSE 'low' END AS priority,
+       CASE WHEN mu > 0 THEN DATE '2025-01-01' + CAST(floor(current_stock / mu) AS INTEGER) END
+           AS expected_stockout_date
+FROM candidates
+"""
+
 AUTOMATIC_REORDER_RUN_SQL = REORDER_CANDIDATES_CTES + """
 , existing AS (
     SELECT COUNT(*) AS n FROM purchase_orders WHERE CAST(order_date AS DATE) = DATE '2025-01-01'
