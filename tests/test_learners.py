@@ -124,3 +124,12 @@ def test_many_sales_on_few_days_still_get_ninety_days(spark, sf0001, workdir):
     found = learning.demand_forecast_run(spark, str(folder), forest_trees=5).collect()
     assert len({r.forecast_date for r in found}) == len(found) == 90
     assert all(np.isfinite([r.predicted_demand, r.lower_bound, r.upper_bound]).all() for r in found)
+
+
+def test_products_are_fitted_in_many_tasks(spark):
+    s = planted(spark, n=150, products=12)
+    by_product = s.groupBy("product_id", "ds").agg(F.sum("quantity").alias("quantity")).withColumn(
+        "first", F.min("ds").over(Window.partitionBy("product_id"))).drop("first")
+    for fitted in (lr.fit_additive(by_product), lr.fit_sequence(by_product),
+                   tr.forecast(by_product, 1, "basic", tr.fit_forest, 91, trees=1)):
+        assert fitted.select(F.spark_partition_id().alias("task")).distinct().count() > 3
