@@ -126,6 +126,18 @@ def test_many_sales_on_few_days_still_get_ninety_days(spark, sf0001, workdir):
     assert all(np.isfinite([r.predicted_demand, r.lower_bound, r.upper_bound]).all() for r in found)
 
 
+def test_a_mostly_empty_series_costs_few_bins_and_counts():
+    rng = np.random.default_rng(4)
+    x = np.where(rng.random((300, 4)) < 0.95, 0, rng.integers(1, 9, (300, 4))).astype("f8")
+    codes, edges = tr._binned(x)
+    assert np.array_equal(np.unique(codes), np.arange(len(edges))) and len(edges) <= 4 * 9
+    y = np.where(x[:, 0] > 0, 5.0, 0.0) + x[:, 1]
+    drawn = rng.multinomial(300, np.full(300, 1 / 300), 7).astype("f8")
+    whole, seen = (tr.grow(codes, edges, y, drawn, 6, 2, 5, seen_only=s) for s in (False, True))
+    assert all(np.array_equal(getattr(whole[0], k), getattr(seen[0], k)) for k in ("feature", "cut", "left", "value"))
+    assert np.allclose([whole[0].predict(row) for row in x], whole[1].T)
+
+
 def test_products_are_fitted_in_many_tasks(spark):
     s = planted(spark, n=150, products=12)
     by_product = s.groupBy("product_id", "ds").agg(F.sum("quantity").alias("quantity")).withColumn(
