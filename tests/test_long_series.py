@@ -54,3 +54,18 @@ def test_rolling_values_stay_in_their_series(spark, small_batches):
                 expected = [f(past) if past else None for f in (statistics.mean, statistics.stdev, min, max)]
                 assert [r[f"rolling_{n}_{k}"] for n in ("mean", "std", "min", "max")] == pytest.approx(expected)
     assert "Window" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_weighted_means_follow_their_recursion(spark, small_batches):
+    series = _series(spark, (1, 40, 3, 11))
+    values = {p: [r["quantity"] for r in rows] for p, rows in _by_series(series).items()}
+    found = fe.ema_frame(series)
+    for p, rows in _by_series(found).items():
+        total = weight = 0.0
+        mean = values[p][0]
+        for i, r in enumerate(rows):
+            total, weight = values[p][i] + 0.75 * total, 1 + 0.75 * weight
+            mean = mean if i == 0 else 0.25 * values[p][i] + 0.75 * mean
+            assert (r["ema_adj_7"], r["ema_7"]) == pytest.approx((total / weight, mean), rel=1e-12)
+    # one call for many series, not one for each
+    assert "FlatMapGroups" not in found._jdf.queryExecution().sparkPlan().toString()
