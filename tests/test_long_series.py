@@ -69,3 +69,12 @@ def test_weighted_means_follow_their_recursion(spark, small_batches):
             assert (r["ema_adj_7"], r["ema_7"]) == pytest.approx((total / weight, mean), rel=1e-12)
     # one call for many series, not one for each
     assert "FlatMapGroups" not in found._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_hours_are_counted_up_once_a_day(spark):
+    days = spark.createDataFrame([(1, dt.date(2024, 2, 29), 111)], "product_id long, period_end date, quantity long")
+    hours = ser.to_hourly(days)
+    rows = hours.orderBy("ts").collect()
+    assert [r["ts"] for r in rows] == [dt.datetime(2024, 2, 29, h) for h in range(24)]
+    assert [round(r["quantity"], 9) for r in rows] == list(ser.HOURLY_PROFILE)
+    assert not any("timestampadd" in step.lower() for step in _plan_above(hours, "Generate"))
