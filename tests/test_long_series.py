@@ -78,3 +78,17 @@ def test_hours_are_counted_up_once_a_day(spark):
     assert [r["ts"] for r in rows] == [dt.datetime(2024, 2, 29, h) for h in range(24)]
     assert [round(r["quantity"], 9) for r in rows] == list(ser.HOURLY_PROFILE)
     assert not any("timestampadd" in step.lower() for step in _plan_above(hours, "Generate"))
+
+
+def test_hours_are_neither_moved_nor_sorted(spark, sf0001):
+    steps = _plan_above(features.horizon_feature_matrix(spark, sf0001), "Generate posexplode")
+    assert steps and not any(step.startswith(("Exchange", "Sort", "Window")) for step in steps)
+
+
+def test_hourly_features_go_on_over_midnight(spark):
+    days = spark.createDataFrame([(1, dt.date(2024, 3, 1 + i), 111 * (i + 1)) for i in range(3)], "product_id long, ds date, quantity long")
+    hours = ser.to_hourly(fe.in_order(days), date_col="ds").select("product_id", F.lit("hourly").alias("horizon"), F.col("ts").alias("ds"), "quantity")
+    first, *_, last = fe.horizon_features(hours, ordered=True).orderBy("ds").collect()
+    assert first["ds"] == dt.datetime(2024, 3, 2, 6)
+    assert (first["lag_7"], first["lag_30"]) == pytest.approx((1.0, 1.0))
+    assert last["rolling_mean_30"] == pytest.approx((2 * sum(ser.HOURLY_PROFILE[18:]) + 333) / 30)
